@@ -227,3 +227,110 @@ def clean_customers(
         .transform(with_risk_segment)
     )
     return out.select(*CLEANED_COLUMNS)
+
+
+# Reference SQL (DuckDB dialect) over the raw extract ``bank_raw``.
+
+DUPLICATE_SUMMARY_SQL = """
+SELECT CAST(COUNT(*) AS BIGINT) AS Row_Count, 22 AS Column_Count,
+       CAST(COUNT(*) - (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM bank_raw)) AS BIGINT)
+         AS Duplicate_Rows
+FROM bank_raw
+"""
+
+DROP_DUPLICATE_ROWS_SQL = "SELECT DISTINCT * FROM bank_raw"
+
+IMPUTE_GROUP_MEDIAN_SQL = """
+WITH med AS (
+  SELECT Occupation, quantile_cont(Income, 0.5) AS m
+  FROM bank_raw WHERE Income IS NOT NULL GROUP BY Occupation
+)
+SELECT r.Customer_ID, r.Occupation, COALESCE(r.Income, med.m) AS Income
+FROM bank_raw r LEFT JOIN med ON r.Occupation IS NOT DISTINCT FROM med.Occupation
+"""
+
+IMPUTE_MEDIAN_SQL = """
+SELECT Customer_ID,
+       COALESCE(Credit_Score, (SELECT quantile_cont(Credit_Score, 0.5) FROM bank_raw)) AS Credit_Score
+FROM bank_raw
+"""
+
+WINSORIZE_SQL = """
+WITH caps AS (
+  SELECT quantile_cont(Account_Balance, 0.01) AS blo, quantile_cont(Account_Balance, 0.99) AS bhi,
+         quantile_cont(Avg_Monthly_Spend, 0.01) AS slo, quantile_cont(Avg_Monthly_Spend, 0.99) AS shi
+  FROM bank_raw
+)
+SELECT Customer_ID,
+       CASE WHEN Account_Balance IS NOT NULL THEN LEAST(GREATEST(Account_Balance, blo), bhi) END
+         AS Account_Balance,
+       CASE WHEN Avg_Monthly_Spend IS NOT NULL THEN LEAST(GREATEST(Avg_Monthly_Spend, slo), shi) END
+         AS Avg_Monthly_Spend
+FROM bank_raw, caps
+"""
+
+VALIDATE_CLEAN_SQL = """
+WITH v AS (
+  SELECT COUNT(*) FILTER (WHERE Income IS NULL) AS null_income,
+         COUNT(*) FILTER (WHERE Credit_Score IS NULL) AS null_credit_score,
+         COUNT(*) - (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM bank_raw)) AS duplicate_rows
+  FROM bank_raw
+)
+SELECT 'null_income' AS "Check", CAST(null_income AS BIGINT) AS Violations, null_income = 0 AS Passed FROM v
+UNION ALL SELECT 'null_credit_score', CAST(null_credit_score AS BIGINT), null_credit_score = 0 FROM v
+UNION ALL SELECT 'duplicate_rows', CAST(duplicate_rows AS BIGINT), duplicate_rows = 0 FROM v
+"""
+
+# The cleaned table as a query: distinct rows, filled, clipped, five features.
+CLEANED_CUSTOMERS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM bank_raw),
+med AS (
+  SELECT Occupation, quantile_cont(Income, 0.5) AS m FROM d WHERE Income IS NOT NULL GROUP BY Occupation
+),
+st AS (
+  SELECT quantile_cont(Credit_Score, 0.5) AS score_median,
+         quantile_cont(Account_Balance, 0.01) AS blo, quantile_cont(Account_Balance, 0.99) AS bhi,
+         quantile_cont(Avg_Monthly_Spend, 0.01) AS slo, quantile_cont(Avg_Monthly_Spend, 0.99) AS shi,
+         MAX(Last_Transaction_Date) AS latest
+  FROM d
+),
+f AS (
+  SELECT d.Customer_ID, d.Age, d.Gender, COALESCE(d.Income, med.m) AS Income, d.Occupation, d.Region,
+         d.Branch, d.Account_Type,
+         CASE WHEN d.Account_Balance IS NOT NULL THEN LEAST(GREATEST(d.Account_Balance, st.blo), st.bhi) END
+           AS Account_Balance,
+         COALESCE(d.Credit_Score, st.score_median) AS Credit_Score, d.Card_Type, d.Has_Loan, d.Loan_Amount,
+         d.Interest_Rate, d.EMI, d.Loan_Status, d.Transaction_Count,
+         CASE WHEN d.Avg_Monthly_Spend IS NOT NULL THEN LEAST(GREATEST(d.Avg_Monthly_Spend, st.slo), st.shi) END
+           AS Avg_Monthly_Spend,
+         d.Last_Transaction_Date, d.Default_Risk, d.Fraud_Flag, d.Customer_Churn, st.latest
+  FROM d LEFT JOIN med ON d.Occupation IS NOT DISTINCT FROM med.Occupation CROSS JOIN st
+),
+g AS (
+  SELECT *, CASE WHEN Income > 0 THEN 12.0e0 * EMI / Income ELSE 0.0e0 END AS Debt_to_Income_Ratio FROM f
+)
+SELECT Customer_ID, Age, Gender, Income, Occupation, Region, Branch, Account_Type, Account_Balance,
+       Credit_Score, Card_Type, Has_Loan, Loan_Amount, Interest_Rate, EMI, Loan_Status, Transaction_Count,
+       Avg_Monthly_Spend, Last_Transaction_Date, Default_Risk, Fraud_Flag, Customer_Churn,
+       Debt_to_Income_Ratio,
+       CASE WHEN Account_Balance > 0 THEN Avg_Monthly_Spend / Account_Balance ELSE 0.0e0 END
+         AS Credit_Utilization_Proxy,
+       CAST(date_diff('day', Last_Transaction_Date, latest) AS INTEGER) AS Days_Since_Last_Tx,
+       Avg_Monthly_Spend * 12.0e0 * 5.0e0 AS CLV_Proxy,
+       CASE WHEN Credit_Score >= 750 AND Debt_to_Income_Ratio < 0.3e0 THEN 'Low Risk'
+            WHEN Credit_Score >= 650 AND Debt_to_Income_Ratio < 0.5e0 THEN 'Medium Risk'
+            WHEN Credit_Score < 650 OR Debt_to_Income_Ratio >= 0.5e0 THEN 'High Risk'
+            ELSE 'Unknown' END AS Risk_Segment
+FROM g
+"""
+
+
+def with_cleaned(sql: str) -> str:
+    """Prefix a query over ``cleaned`` with the cleaned-table definition."""
+    body = sql.strip()
+    head = f"WITH cleaned AS ({CLEANED_CUSTOMERS_SQL})"
+    if body[:5].upper() == "WITH ":
+        return f"{head},\n{body[5:]}"
+    return f"{head}\n{body}"
+
+RAW_ROWS_SQL = "SELECT * FROM bank_raw"

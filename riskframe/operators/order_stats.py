@@ -34,6 +34,9 @@ WHOLE_TABLE = "_whole_table"
 # Distinct values per bucket the planner aims for.
 ROWS_PER_BUCKET = 2_000_000
 MAX_BUCKETS = 65_536
+# A group whose distinct values are at most this many is small enough for
+# one task to hold its value counts; larger groups are ranked in buckets.
+MAX_VALUES_PER_TASK = 1_000_000
 
 
 def join_null_safe(
@@ -137,16 +140,39 @@ def exact_quantiles(
     probs: Sequence[float],
     by: Sequence[str] = (),
     rows_per_bucket: int = ROWS_PER_BUCKET,
+    max_values_per_task: int = MAX_VALUES_PER_TASK,
 ) -> DataFrame:
     """Linearly interpolated quantiles of the non-null ``value`` per group.
 
     With the n known values sorted v1..vn and ``h = (n - 1) p + 1``,
     ``q(p) = v[floor h] + (h - floor h) (v[floor h + 1] - v[floor h])``.
-    Returns one row per group that has rows at all, with ``_count`` (known
-    values) and one column ``q0, q1, ...`` per probability, null when the
-    group has no known value.
+    Returns one row per group that has a known value, with ``_count`` (known
+    values) and one column ``q0, q1, ...`` per probability.
+
+    Values are counted per distinct (group, value) first.  When the widest
+    group has at most ``max_values_per_task`` distinct values -- checked
+    exactly before choosing -- each group's counts are small enough for the
+    exact ``percentile`` aggregate with a frequency column.  Otherwise the
+    groups are ranked in buckets (``rank_values``), which bounds every task
+    by the bucket size instead of the group size.
     """
     known = df.select(*by, value).filter(F.col(value).isNotNull())
+    if max_values_per_task > 0:
+        counts = known.groupBy(*by, value).agg(F.count(F.lit(1)).alias("_n"))
+        widest = (
+            counts.groupBy(*by).agg(F.count(F.lit(1)).alias("_d")).agg(F.max("_d")).first()[0]
+            if by
+            else counts.agg(F.count(F.lit(1))).first()[0]
+        )
+        if widest is not None and widest <= max_values_per_task:
+            pct = F.percentile(
+                F.col(value).cast("double"), [float(p) for p in probs], F.col("_n")
+            )
+            grouped = counts.groupBy(*by) if by else counts.groupBy()
+            out = grouped.agg(F.sum("_n").alias("_count"), pct.alias("_qs"))
+            return out.select(
+                *by, "_count", *[F.col("_qs")[i].alias(f"q{i}") for i in range(len(probs))]
+            )
     rv = rank_values(known, [value], by, rows_per_bucket=rows_per_bucket)
     by = rv.by
 
@@ -194,10 +220,16 @@ def exact_quantiles(
 
 
 def quantile_scalars(
-    df: DataFrame, value: str, probs: Sequence[float], rows_per_bucket: int = ROWS_PER_BUCKET
+    df: DataFrame,
+    value: str,
+    probs: Sequence[float],
+    rows_per_bucket: int = ROWS_PER_BUCKET,
+    max_values_per_task: int = MAX_VALUES_PER_TASK,
 ) -> list[Column]:
     """Whole-table exact quantiles as scalar-subquery columns (one value each)."""
-    q = exact_quantiles(df, value, probs, rows_per_bucket=rows_per_bucket)
+    q = exact_quantiles(
+        df, value, probs, rows_per_bucket=rows_per_bucket, max_values_per_task=max_values_per_task
+    )
     return [q.select(f"q{i}").scalar() for i in range(len(probs))]
 
 

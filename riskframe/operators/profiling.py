@@ -145,8 +145,10 @@ def score_rate_grid(
 def correlation_matrix(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Pearson correlation of every ordered column pair on pairwise-complete rows.
 
-    One aggregation pass over the table computes the co-moments of the upper
-    triangle.  Null, without an error, when fewer than two rows pair up or a
+    Each row is unpivoted into its column pairs (upper triangle), and one
+    grouped aggregation per pair computes the centred co-moments with
+    map-side partial sums, so the shuffle carries one small row per pair and
+    partition.  Null, without an error, when fewer than two rows pair up or a
     column is constant on them; the diagonal is 1 where defined.
     """
     if cols is None:
@@ -154,35 +156,47 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str] | None = None) -> Data
 
         cols = [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType)]
     cols = list(cols)
-    d = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
-    aggs = []
-    for i, x in enumerate(cols):
-        for y in cols[i:]:
-            tag = f"{i}_{cols.index(y)}"
-            aggs += [
-                F.regr_count(F.col(y), F.col(x)).alias(f"n_{tag}"),
-                F.regr_sxy(F.col(y), F.col(x)).alias(f"sxy_{tag}"),
-                F.regr_sxx(F.col(y), F.col(x)).alias(f"sxx_{tag}"),
-                F.regr_syy(F.col(y), F.col(x)).alias(f"syy_{tag}"),
-            ]
-    moments = d.agg(*aggs)
-    entries = []
-    for i, x in enumerate(cols):
-        for j, y in enumerate(cols):
-            a, b = min(i, j), max(i, j)
-            tag = f"{a}_{b}"
-            defined = (F.col(f"n_{tag}") >= 2) & (F.col(f"sxx_{tag}") > 0) & (F.col(f"syy_{tag}") > 0)
-            value = F.lit(1.0) if i == j else F.try_divide(
-                F.col(f"sxy_{tag}"), F.sqrt(F.col(f"sxx_{tag}") * F.col(f"syy_{tag}"))
-            )
-            entries.append(
-                F.struct(
-                    F.lit(x).alias("Column_X"),
-                    F.lit(y).alias("Column_Y"),
-                    F.when(defined, value).cast("double").alias("Correlation"),
+    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
+    values = [F.col(c).cast("double") for c in cols]
+    entries = F.array(
+        *[
+            F.struct(F.lit(k).alias("p"), values[i].alias("x"), values[j].alias("y"))
+            for k, (i, j) in enumerate(pairs)
+        ]
+    )
+    long = df.select(F.explode(entries).alias("e")).select("e.p", "e.x", "e.y")
+    moments = long.groupBy("p").agg(
+        F.regr_count("y", "x").alias("n"),
+        F.regr_sxy("y", "x").alias("sxy"),
+        F.regr_sxx("y", "x").alias("sxx"),
+        F.regr_syy("y", "x").alias("syy"),
+    )
+    defined = (F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0)
+    first = F.array(*[F.lit(i) for i, _ in pairs])[F.col("p")]
+    second = F.array(*[F.lit(j) for _, j in pairs])[F.col("p")]
+    corr = F.when(first == second, F.lit(1.0)).otherwise(
+        F.try_divide(F.col("sxy"), F.sqrt(F.col("sxx") * F.col("syy")))
+    )
+    per_pair = moments.select(
+        first.alias("i"), second.alias("j"), F.when(defined, corr).alias("Correlation")
+    )
+    mirrored = per_pair.select(
+        F.explode(
+            F.array_distinct(
+                F.array(
+                    F.struct(F.col("i").alias("a"), F.col("j").alias("b")),
+                    F.struct(F.col("j").alias("a"), F.col("i").alias("b")),
                 )
             )
-    return moments.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+        ).alias("o"),
+        "Correlation",
+    )
+    names = F.array(*[F.lit(c) for c in cols])
+    return mirrored.select(
+        names[F.col("o.a")].alias("Column_X"),
+        names[F.col("o.b")].alias("Column_Y"),
+        F.col("Correlation").cast("double").alias("Correlation"),
+    )
 
 
 def box_stats(

@@ -19,6 +19,7 @@ from pyspark.sql.types import DecimalType
 
 from riskframe.functions.features import credit_tier
 from riskframe.functions.numeric import cents, exact_sum, half_up_ratio
+from riskframe.operators.cleaning import with_cleaned
 from riskframe.operators.order_stats import ROWS_PER_BUCKET, smallest_with_rank_above
 
 _KEY = "Customer_ID"
@@ -273,3 +274,134 @@ def default_rate_by_segment(cleaned: DataFrame) -> DataFrame:
 def cross_counts(df: DataFrame, row: str = "Risk_Segment", col: str = "Default_Risk") -> DataFrame:
     """Rows per (row, col) pair that occurs."""
     return df.groupBy(row, col).agg(F.count(F.lit(1)).alias("Count")).orderBy(row, col)
+
+
+# Reference SQL (DuckDB dialect) stating each report over the stored tables.
+# Ratios are rounded half up with whole-number arithmetic, as above.
+
+RISKIEST_CUSTOMERS_SQL = """
+SELECT c.Customer_ID, c.Age, a.Credit_Score, l.Loan_Amount, c.Income,
+       CASE WHEN c.Income > 0 AND l.EMI IS NOT NULL THEN
+         CAST((2400 * CAST(l.EMI * 100 AS HUGEINT) + CAST(c.Income * 100 AS HUGEINT))
+              // (2 * CAST(c.Income * 100 AS HUGEINT)) AS DOUBLE) / 100 END AS DTI_Ratio
+FROM bank_customers c
+JOIN accounts a ON c.Customer_ID = a.Customer_ID
+JOIN loans l ON c.Customer_ID = l.Customer_ID
+WHERE l.Has_Loan = TRUE AND a.Credit_Score < 600
+ORDER BY DTI_Ratio DESC NULLS LAST, l.Loan_Amount DESC NULLS LAST, c.Customer_ID, a.Credit_Score
+LIMIT 10
+"""
+
+BRANCH_DEFAULT_RATES_SQL = """
+WITH joined AS (
+  SELECT c.Branch, l.Loan_ID, l.Loan_Amount, l.Default_Risk
+  FROM bank_customers c
+  LEFT JOIN loans l ON c.Customer_ID = l.Customer_ID AND l.Has_Loan = TRUE
+), per_branch AS (
+  SELECT Branch, COUNT(*) AS Total_Customers,
+         CAST(SUM(Loan_Amount) AS DECIMAL(25, 2)) AS Total_Loan_Disbursed,
+         COUNT(*) FILTER (WHERE Default_Risk = TRUE) AS Defaulted_Loans,
+         COUNT(Loan_ID) AS Total_Loans
+  FROM joined GROUP BY Branch
+)
+SELECT Branch, CAST(Total_Customers AS BIGINT) AS Total_Customers, Total_Loan_Disbursed,
+       CAST(Defaulted_Loans AS BIGINT) AS Defaulted_Loans, CAST(Total_Loans AS BIGINT) AS Total_Loans,
+       CASE WHEN Total_Loans > 0 THEN
+         CAST((20000 * Defaulted_Loans + Total_Loans) // (2 * Total_Loans) AS DOUBLE) / 100 END
+         AS Default_Rate_Pct
+FROM per_branch
+ORDER BY Default_Rate_Pct DESC NULLS LAST, Branch
+"""
+
+CARD_TIER_SPEND_SQL = """
+WITH joined AS (
+  SELECT a.Card_Type,
+         CASE WHEN a.Credit_Score >= 750 THEN 'Excellent'
+              WHEN a.Credit_Score >= 650 THEN 'Good' ELSE 'Poor' END AS Credit_Tier,
+         CAST(t.Avg_Monthly_Spend * 100 AS HUGEINT) AS spend_cents
+  FROM bank_customers c
+  JOIN accounts a ON c.Customer_ID = a.Customer_ID
+  JOIN txn_summary t ON c.Customer_ID = t.Customer_ID
+)
+SELECT Card_Type, Credit_Tier, CAST(COUNT(*) AS BIGINT) AS Customer_Count,
+       CASE WHEN COUNT(spend_cents) > 0 THEN
+         CAST((2 * SUM(spend_cents) + COUNT(spend_cents)) // (2 * COUNT(spend_cents)) AS DOUBLE) / 100
+       END AS Avg_Monthly_Spend
+FROM joined GROUP BY Card_Type, Credit_Tier
+ORDER BY Avg_Monthly_Spend DESC NULLS LAST, Card_Type, Credit_Tier
+"""
+
+FRAUD_WATCHLIST_SQL = """
+WITH ranked AS (
+  SELECT *, COUNT(*) OVER () AS n,
+         RANK() OVER (ORDER BY Avg_Monthly_Spend ASC NULLS FIRST) AS spend_rank,
+         RANK() OVER (ORDER BY Transaction_Count ASC NULLS FIRST) AS count_rank
+  FROM txn_summary
+)
+SELECT Transaction_ID, Customer_ID, Transaction_Count, Avg_Monthly_Spend, Fraud_Flag
+FROM ranked
+WHERE Fraud_Flag = TRUE
+   OR (n > 1 AND (spend_rank - 1) * 100 > 99 * (n - 1) AND (count_rank - 1) * 100 > 99 * (n - 1))
+ORDER BY Avg_Monthly_Spend DESC NULLS LAST, Transaction_ID
+"""
+
+CHURN_BY_ACCOUNT_TYPE_SQL = """
+WITH per_type AS (
+  SELECT a.Account_Type, COUNT(*) AS Total_Customers,
+         COUNT(*) FILTER (WHERE s.Customer_Churn = TRUE) AS Churned_Customers
+  FROM bank_customers c
+  JOIN accounts a ON c.Customer_ID = a.Customer_ID
+  JOIN customer_status s ON c.Customer_ID = s.Customer_ID
+  GROUP BY a.Account_Type
+)
+SELECT Account_Type, CAST(Total_Customers AS BIGINT) AS Total_Customers,
+       CAST(Churned_Customers AS BIGINT) AS Churned_Customers,
+       CAST((20000 * Churned_Customers + Total_Customers) // (2 * Total_Customers) AS DOUBLE) / 100
+         AS Churn_Rate_Pct
+FROM per_type
+ORDER BY Churn_Rate_Pct DESC, Account_Type
+"""
+
+TOP_LIFETIME_VALUE_SQL = """
+SELECT c.Customer_ID, c.Age, c.Occupation, a.Account_Balance, t.Avg_Monthly_Spend,
+       CAST(t.Avg_Monthly_Spend * 12 * 5 AS DOUBLE) AS Estimated_5Yr_CLV
+FROM bank_customers c
+JOIN accounts a ON c.Customer_ID = a.Customer_ID
+JOIN txn_summary t ON c.Customer_ID = t.Customer_ID
+JOIN customer_status s ON c.Customer_ID = s.Customer_ID
+WHERE s.Customer_Churn = FALSE
+ORDER BY Estimated_5Yr_CLV DESC NULLS LAST, c.Customer_ID, a.Account_Balance DESC NULLS LAST
+LIMIT 50
+"""
+
+CLEANED_BRANCH_REPORT_SQL = with_cleaned("""
+WITH per_branch AS (
+  SELECT Branch, COUNT(*) AS Total_Customers,
+         SUM(Loan_Amount) FILTER (WHERE Has_Loan = 1) AS Total_Loan_Disbursed,
+         COUNT(*) FILTER (WHERE Has_Loan = 1 AND Default_Risk = 1) AS Defaulted_Loans,
+         COUNT(*) FILTER (WHERE Has_Loan = 1) AS Total_Loans
+  FROM cleaned GROUP BY Branch
+)
+SELECT Branch, CAST(Total_Customers AS BIGINT) AS Total_Customers,
+       CAST(Total_Loan_Disbursed AS DOUBLE) AS Total_Loan_Disbursed,
+       CAST(Defaulted_Loans AS BIGINT) AS Defaulted_Loans, CAST(Total_Loans AS BIGINT) AS Total_Loans,
+       CASE WHEN Total_Loans > 0 THEN
+         CAST((20000 * Defaulted_Loans + Total_Loans) // (2 * Total_Loans) AS DOUBLE) / 100 END
+         AS Default_Rate_Pct
+FROM per_branch ORDER BY Default_Rate_Pct DESC NULLS LAST, Branch
+""")
+
+DEFAULT_RATE_BY_SEGMENT_SQL = with_cleaned("""
+WITH per_segment AS (
+  SELECT Risk_Segment, COUNT(*) AS Borrowers, COUNT(*) FILTER (WHERE Default_Risk = 1) AS Defaults
+  FROM cleaned WHERE Has_Loan = 1 GROUP BY Risk_Segment
+)
+SELECT Risk_Segment, CAST(Borrowers AS BIGINT) AS Borrowers, CAST(Defaults AS BIGINT) AS Defaults,
+       CAST((20000 * Defaults + Borrowers) // (2 * Borrowers) AS DOUBLE) / 100 AS Default_Rate_Pct
+FROM per_segment ORDER BY Risk_Segment
+""")
+
+RISK_DEFAULT_COUNTS_SQL = with_cleaned("""
+SELECT Risk_Segment, Default_Risk, CAST(COUNT(*) AS BIGINT) AS Count
+FROM cleaned GROUP BY Risk_Segment, Default_Risk ORDER BY Risk_Segment, Default_Risk
+""")

@@ -100,3 +100,90 @@ def load_relational_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     loaded = {name: spark.table(f"{database}.{name}") for name in tables}
     keys = {name: pk for name, (_, pk) in RELATIONS.items()}
     return constraints.check_constraints(loaded, keys, parent="Customers")
+
+
+# Reference SQL (DuckDB dialect); ``cleaned`` is defined by ``cleaning.with_cleaned``.
+
+CLEAN_CUSTOMER_TABLE_SQL = cleaning.with_cleaned("SELECT * FROM cleaned")
+
+CORRELATION_MATRIX_SQL = cleaning.with_cleaned(
+    "WITH long AS ("
+    + " UNION ALL ".join(
+        f"SELECT '{x}' AS Column_X, '{y}' AS Column_Y, CAST({x} AS DOUBLE) AS x, CAST({y} AS DOUBLE) AS y "
+        f"FROM cleaned"
+        for x in CLEANED_NUMERIC
+        for y in CLEANED_NUMERIC
+    )
+    + """)
+SELECT Column_X, Column_Y,
+       CASE WHEN regr_count(y, x) >= 2 AND regr_sxx(y, x) > 0 AND regr_syy(y, x) > 0 THEN
+         CASE WHEN Column_X = Column_Y THEN 1.0e0 ELSE regr_sxy(y, x) / sqrt(regr_sxx(y, x) * regr_syy(y, x)) END
+       END AS Correlation
+FROM long GROUP BY Column_X, Column_Y"""
+)
+
+REVENUE_TREND_REPORT_SQL = cleaning.with_cleaned(
+    """
+WITH daily AS (
+  SELECT Last_Transaction_Date, COALESCE(SUM(Avg_Monthly_Spend), 0.0e0) AS Avg_Monthly_Spend
+  FROM cleaned WHERE Last_Transaction_Date IS NOT NULL GROUP BY Last_Transaction_Date
+)
+SELECT Last_Transaction_Date, Avg_Monthly_Spend,
+       CASE WHEN COUNT(*) OVER w7 = 7 THEN AVG(Avg_Monthly_Spend) OVER w7 END AS "7_Day_MA",
+       CASE WHEN COUNT(*) OVER w30 = 30 THEN AVG(Avg_Monthly_Spend) OVER w30 END AS "30_Day_MA"
+FROM daily
+WINDOW w7 AS (ORDER BY Last_Transaction_Date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW),
+       w30 AS (ORDER BY Last_Transaction_Date ROWS BETWEEN 29 PRECEDING AND CURRENT ROW)
+ORDER BY Last_Transaction_Date
+"""
+)
+
+REVENUE_TREND_TAIL_SQL = (
+    "SELECT * FROM (SELECT * FROM ("
+    + REVENUE_TREND_REPORT_SQL
+    + ") ORDER BY Last_Transaction_Date DESC LIMIT 10) ORDER BY Last_Transaction_Date"
+)
+
+STANDARDIZE_SQL = cleaning.with_cleaned(
+    """
+WITH s AS (
+  SELECT AVG(Age) AS ma, stddev_pop(Age) AS sa, AVG(Income) AS mi, stddev_pop(Income) AS si,
+         AVG(Account_Balance) AS mb, stddev_pop(Account_Balance) AS sb,
+         AVG(Transaction_Count) AS mt, stddev_pop(Transaction_Count) AS st,
+         AVG(Avg_Monthly_Spend) AS mm, stddev_pop(Avg_Monthly_Spend) AS sm
+  FROM cleaned
+)
+SELECT Customer_ID,
+       (Age - ma) / CASE WHEN sa = 0 OR sa IS NULL THEN 1 ELSE sa END AS Age,
+       (Income - mi) / CASE WHEN si = 0 OR si IS NULL THEN 1 ELSE si END AS Income,
+       (Account_Balance - mb) / CASE WHEN sb = 0 OR sb IS NULL THEN 1 ELSE sb END AS Account_Balance,
+       (Transaction_Count - mt) / CASE WHEN st = 0 OR st IS NULL THEN 1 ELSE st END AS Transaction_Count,
+       (Avg_Monthly_Spend - mm) / CASE WHEN sm = 0 OR sm IS NULL THEN 1 ELSE sm END AS Avg_Monthly_Spend
+FROM cleaned, s
+"""
+)
+
+LOAD_RELATIONAL_TABLES_SQL = cleaning.with_cleaned(
+    """
+WITH keys AS (SELECT CAST(substr(Customer_ID, 6) AS BIGINT) AS k, Customer_ID FROM cleaned),
+pk AS (
+  SELECT COUNT(*) FILTER (WHERE Customer_ID IS NULL) AS cnull,
+         COUNT(Customer_ID) - COUNT(DISTINCT Customer_ID) AS cdup,
+         COUNT(*) FILTER (WHERE k IS NULL) AS knull, COUNT(k) - COUNT(DISTINCT k) AS kdup
+  FROM keys
+)
+"""
+    + "\nUNION ALL ".join(
+        ["SELECT 'Customers' AS Table_Name, 'pk_null' AS \"Check\", CAST(cnull AS BIGINT) AS Violations FROM pk",
+         "SELECT 'Customers', 'pk_duplicate', CAST(cdup AS BIGINT) FROM pk"]
+        + [
+            part
+            for t in ("Accounts", "Loans", "Transactions", "Customer_Status")
+            for part in (
+                f"SELECT '{t}', 'pk_null', CAST(knull AS BIGINT) FROM pk",
+                f"SELECT '{t}', 'pk_duplicate', CAST(kdup AS BIGINT) FROM pk",
+                f"SELECT '{t}', 'fk_missing', CAST(0 AS BIGINT) FROM pk",
+            )
+        ]
+    )
+)

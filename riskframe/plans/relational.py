@@ -78,3 +78,61 @@ def inject_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
 def inject_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     customers = read_table(spark, data_dir, "bank_customers")
     return sampling.inject_duplicates(customers, 0.005, key="Customer_ID", seed=42)
+
+
+# Reference SQL (DuckDB dialect) over the relational tables.
+
+CHECK_CONSTRAINTS_SQL = """
+WITH pk AS (
+  SELECT 'bank_customers' AS t, COUNT(*) FILTER (WHERE Customer_ID IS NULL) AS nulls,
+         COUNT(Customer_ID) - COUNT(DISTINCT Customer_ID) AS dups FROM bank_customers
+  UNION ALL SELECT 'accounts', COUNT(*) FILTER (WHERE Account_ID IS NULL),
+         COUNT(Account_ID) - COUNT(DISTINCT Account_ID) FROM accounts
+  UNION ALL SELECT 'loans', COUNT(*) FILTER (WHERE Loan_ID IS NULL),
+         COUNT(Loan_ID) - COUNT(DISTINCT Loan_ID) FROM loans
+  UNION ALL SELECT 'txn_summary', COUNT(*) FILTER (WHERE Transaction_ID IS NULL),
+         COUNT(Transaction_ID) - COUNT(DISTINCT Transaction_ID) FROM txn_summary
+  UNION ALL SELECT 'customer_status', COUNT(*) FILTER (WHERE Status_ID IS NULL),
+         COUNT(Status_ID) - COUNT(DISTINCT Status_ID) FROM customer_status
+),
+fk AS (
+  SELECT 'accounts' AS t, COUNT(*) AS missing FROM accounts x
+    WHERE x.Customer_ID IS NOT NULL AND x.Customer_ID NOT IN (SELECT Customer_ID FROM bank_customers)
+  UNION ALL SELECT 'loans', COUNT(*) FROM loans x
+    WHERE x.Customer_ID IS NOT NULL AND x.Customer_ID NOT IN (SELECT Customer_ID FROM bank_customers)
+  UNION ALL SELECT 'txn_summary', COUNT(*) FROM txn_summary x
+    WHERE x.Customer_ID IS NOT NULL AND x.Customer_ID NOT IN (SELECT Customer_ID FROM bank_customers)
+  UNION ALL SELECT 'customer_status', COUNT(*) FROM customer_status x
+    WHERE x.Customer_ID IS NOT NULL AND x.Customer_ID NOT IN (SELECT Customer_ID FROM bank_customers)
+)
+SELECT t AS Table_Name, 'pk_null' AS "Check", CAST(nulls AS BIGINT) AS Violations FROM pk
+UNION ALL SELECT t, 'pk_duplicate', CAST(dups AS BIGINT) FROM pk
+UNION ALL SELECT t, 'fk_missing', CAST(missing AS BIGINT) FROM fk
+"""
+
+CREDIT_TIER_SQL = """
+SELECT Account_ID, Credit_Score,
+       CASE WHEN Credit_Score >= 750 THEN 'Excellent' WHEN Credit_Score >= 650 THEN 'Good' ELSE 'Poor' END
+         AS Credit_Tier
+FROM accounts
+"""
+
+GLOBAL_PERCENT_RANK_SQL = """
+SELECT Transaction_ID, Avg_Monthly_Spend,
+       CASE WHEN COUNT(*) OVER () > 1 THEN
+         (RANK() OVER (ORDER BY Avg_Monthly_Spend ASC NULLS FIRST) - 1) * 1.0e0 / (COUNT(*) OVER () - 1)
+       ELSE 0.0e0 END AS Spend_Percentile
+FROM txn_summary
+"""
+
+MOVING_AVERAGE_SQL = """
+WITH daily AS (
+  SELECT Last_Transaction_Date, COALESCE(SUM(Avg_Monthly_Spend), 0) AS Daily_Spend
+  FROM txn_summary WHERE Last_Transaction_Date IS NOT NULL GROUP BY Last_Transaction_Date
+)
+SELECT Last_Transaction_Date, CAST(Daily_Spend AS DECIMAL(25, 2)) AS Daily_Spend,
+       CASE WHEN COUNT(*) OVER w = 7 THEN AVG(CAST(Daily_Spend AS DOUBLE)) OVER w END AS MA_7
+FROM daily
+WINDOW w AS (ORDER BY Last_Transaction_Date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
+ORDER BY Last_Transaction_Date
+"""

@@ -183,3 +183,12 @@ def branch_report(sizes: DataFrame, per_branch: DataFrame) -> DataFrame:
         loans.alias("Total_Loans"),
         half_up_ratio(defaults * 100, loans, 2).alias("Default_Rate_Pct"),
     )
+
+
+# Reference SQL (DuckDB dialect): the reason each raw row gets on arrival.
+QUARANTINE_SQL = """
+SELECT Customer_ID,
+       NULLIF(concat_ws(',', CASE WHEN Income IS NULL THEN 'null_income' END,
+                             CASE WHEN Credit_Score IS NULL THEN 'null_credit_score' END), '') AS Reason
+FROM bank_raw
+"""
