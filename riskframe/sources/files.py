@@ -30,6 +30,9 @@ _TEXT_OPTIONS = {
 }
 
 
+_NULL_MARKER = "\u0000"
+
+
 def read_customers(spark: SparkSession, path: str, stage: str = "raw") -> DataFrame:
     """Read a stage file or folder with its declared schema.
 
@@ -41,6 +44,9 @@ def read_customers(spark: SparkSession, path: str, stage: str = "raw") -> DataFr
     schema = STAGE_SCHEMAS[stage]
     return (
         spark.read.options(**_TEXT_OPTIONS)
+        # Unquoted empty fields come back as this marker and so as null; a
+        # quoted empty field ("") stays an empty string.
+        .option("nullValue", _NULL_MARKER)
         .option("mode", "FAILFAST")
         .option("enforceSchema", "false")
         .schema(schema)

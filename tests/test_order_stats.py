@@ -31,12 +31,14 @@ def sample(spark):
     return spark.createDataFrame(rows, "id long, g string, v double")
 
 
-@pytest.mark.parametrize("per_bucket", [10**9, 97])
-def test_grouped_quantiles_match_brute_force(spark, sample, per_bucket):
+@pytest.mark.parametrize("per_bucket,per_task", [(10**9, 0), (97, 0), (10**9, 10**6)])
+def test_grouped_quantiles_match_brute_force(spark, sample, per_bucket, per_task):
     probs = [0.01, 0.25, 0.5, 0.99]
     got = {
         r["g"]: r
-        for r in exact_quantiles(sample, "v", probs, by=["g"], rows_per_bucket=per_bucket).collect()
+        for r in exact_quantiles(
+            sample, "v", probs, by=["g"], rows_per_bucket=per_bucket, max_values_per_task=per_task
+        ).collect()
     }
     rows = sample.collect()
     groups = {r["g"] for r in rows}
@@ -63,8 +65,9 @@ def test_percent_rank_matches_window(spark, sample, per_bucket):
     assert joined.count() == sample.count()
 
 
-def test_quantiles_of_small_example(spark):
+@pytest.mark.parametrize("per_task", [0, 10**6])
+def test_quantiles_of_small_example(spark, per_task):
     df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (4.0,), (100.0,), (None,)], "v double")
-    row = exact_quantiles(df, "v", [0.01, 0.99]).collect()[0]
+    row = exact_quantiles(df, "v", [0.01, 0.99], max_values_per_task=per_task).collect()[0]
     assert row["q0"] == pytest.approx(1.04)
     assert row["q1"] == pytest.approx(96.16)
