@@ -29,10 +29,13 @@ def _pk_checks(name: str, df: DataFrame, key: str) -> DataFrame:
 
 
 def _fk_check(name: str, child: DataFrame, parent: DataFrame, fk: str, pk: str) -> DataFrame:
-    orphans = child.select(fk).filter(F.col(fk).isNotNull()).join(
+    # Child rows are counted per key first, so a key held by many rows is one
+    # row in the anti-join.
+    per_key = child.filter(F.col(fk).isNotNull()).groupBy(fk).agg(F.count(F.lit(1)).alias("_n"))
+    orphans = per_key.join(
         parent.select(F.col(pk).alias(fk)).filter(F.col(fk).isNotNull()), fk, "left_anti"
     )
-    return orphans.agg(F.count(F.lit(1)).cast("long").alias("Violations")).select(
+    return orphans.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("Violations")).select(
         F.lit(name).alias("Table_Name"), F.lit("fk_missing").alias("Check"), "Violations"
     )
 
