@@ -1,6 +1,7 @@
-"""Small hand-worked cases for thresholds, nulls, ties and one-to-many joins."""
+"""Small hand-worked cases for thresholds, nulls, ties and one-to-many joins.
 
 Customer rows, loans and accounts below are made up for the tests.
+"""
 
 from __future__ import annotations
 
