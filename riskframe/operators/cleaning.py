@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.numeric import clip
 from riskframe.operators.order_stats import (
-    ROWS_PER_BUCKET,
     exact_quantiles,
     join_null_safe,
     quantile_scalars,
@@ -48,7 +47,7 @@ def impute_group_median(
     df: DataFrame,
     col: str = "Income",
     by: str = "Occupation",
-    rows_per_bucket: int = ROWS_PER_BUCKET,
+    rows_per_bucket: int | None = None,
 ) -> DataFrame:
     """Fill nulls of ``col`` with the exact median of its ``by`` group.
 
@@ -66,7 +65,7 @@ def impute_group_median(
 
 
 def impute_median(
-    df: DataFrame, cols: Sequence[str], rows_per_bucket: int = ROWS_PER_BUCKET
+    df: DataFrame, cols: Sequence[str], rows_per_bucket: int | None = None
 ) -> DataFrame:
     """Fill nulls of each column with its overall exact median (may end in .5)."""
     fills = {}
@@ -81,7 +80,7 @@ def winsorize(
     cols: Sequence[str],
     lower: float = 0.01,
     upper: float = 0.99,
-    rows_per_bucket: int = ROWS_PER_BUCKET,
+    rows_per_bucket: int | None = None,
 ) -> DataFrame:
     """Clip each column to its own exact ``lower`` and ``upper`` quantiles.
 
@@ -176,7 +175,7 @@ def validate_clean(
 
 
 def clean_customers(
-    raw: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET, checkpoint: bool = True
+    raw: DataFrame, rows_per_bucket: int | None = None, checkpoint: bool = True
 ) -> DataFrame:
     """The cleaned 27-column table from the raw 22-column extract.
 

@@ -88,10 +88,11 @@ def rank_values(
     df: DataFrame,
     order: Sequence[str],
     by: Sequence[str] = (),
-    rows_per_bucket: int = ROWS_PER_BUCKET,
+    rows_per_bucket: int | None = None,
     buckets: int | None = None,
 ) -> RankedValues:
     """Exact ascending positions of the distinct ``order`` keys within ``by`` groups."""
+    rows_per_bucket = rows_per_bucket or ROWS_PER_BUCKET
     order, by = list(order), list(by)
     if not by:
         df = df.withColumn(WHOLE_TABLE, F.lit(0))
@@ -139,8 +140,8 @@ def exact_quantiles(
     value: str,
     probs: Sequence[float],
     by: Sequence[str] = (),
-    rows_per_bucket: int = ROWS_PER_BUCKET,
-    max_values_per_task: int = MAX_VALUES_PER_TASK,
+    rows_per_bucket: int | None = None,
+    max_values_per_task: int | None = None,
 ) -> DataFrame:
     """Linearly interpolated quantiles of the non-null ``value`` per group.
 
@@ -156,6 +157,8 @@ def exact_quantiles(
     groups are ranked in buckets (``rank_values``), which bounds every task
     by the bucket size instead of the group size.
     """
+    if max_values_per_task is None:
+        max_values_per_task = MAX_VALUES_PER_TASK
     known = df.select(*by, value).filter(F.col(value).isNotNull())
     if max_values_per_task > 0:
         counts = known.groupBy(*by, value).agg(F.count(F.lit(1)).alias("_n"))
@@ -223,8 +226,8 @@ def quantile_scalars(
     df: DataFrame,
     value: str,
     probs: Sequence[float],
-    rows_per_bucket: int = ROWS_PER_BUCKET,
-    max_values_per_task: int = MAX_VALUES_PER_TASK,
+    rows_per_bucket: int | None = None,
+    max_values_per_task: int | None = None,
 ) -> list[Column]:
     """Whole-table exact quantiles as scalar-subquery columns (one value each)."""
     q = exact_quantiles(
@@ -234,7 +237,7 @@ def quantile_scalars(
 
 
 def percent_rank_column(
-    df: DataFrame, value: str, rows_per_bucket: int = ROWS_PER_BUCKET
+    df: DataFrame, value: str, rows_per_bucket: int | None = None
 ) -> DataFrame:
     """``df`` plus ``_percent_rank`` of ``value`` over the whole table.
 
@@ -253,7 +256,7 @@ def percent_rank_column(
 
 
 def smallest_with_rank_above(
-    df: DataFrame, value: str, num: int, den: int, rows_per_bucket: int = ROWS_PER_BUCKET
+    df: DataFrame, value: str, num: int, den: int, rows_per_bucket: int | None = None
 ) -> Column:
     """Smallest non-null value whose percent rank exceeds ``num / den``, exactly.
 

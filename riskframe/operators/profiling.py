@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.operators.order_stats import (
-    ROWS_PER_BUCKET,
     WHOLE_TABLE,
     exact_quantiles,
     join_null_safe,
@@ -203,7 +202,7 @@ def box_stats(
     df: DataFrame,
     col: str = "Transaction_Count",
     by: str = "Fraud_Flag",
-    rows_per_bucket: int = ROWS_PER_BUCKET,
+    rows_per_bucket: int | None = None,
 ) -> DataFrame:
     """Quartiles, 1.5 IQR whiskers at the furthest values inside, outlier count."""
     vals = df.select(by, F.col(col).cast("double").alias(col)).filter(F.col(col).isNotNull())

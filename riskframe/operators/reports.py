@@ -20,7 +20,7 @@ from pyspark.sql.types import DecimalType
 from riskframe.functions.features import credit_tier
 from riskframe.functions.numeric import cents, exact_sum, half_up_ratio
 from riskframe.operators.cleaning import with_cleaned
-from riskframe.operators.order_stats import ROWS_PER_BUCKET, smallest_with_rank_above
+from riskframe.operators.order_stats import smallest_with_rank_above
 
 _KEY = "Customer_ID"
 
@@ -150,7 +150,7 @@ def fraud_watchlist(
     txns: DataFrame,
     num: int = 99,
     den: int = 100,
-    rows_per_bucket: int = ROWS_PER_BUCKET,
+    rows_per_bucket: int | None = None,
 ) -> DataFrame:
     """Flagged rows plus rows whose spend and count percent ranks both exceed 0.99.
 

@@ -87,3 +87,22 @@ def test_quarantine_reasons_match_sql(spark, small_dir, tmp_path):
     got = raw.select("Customer_ID", jobs.quarantine_reason().alias("Reason"))
     assert not compare(got, duck(small_dir), jobs.QUARANTINE_SQL)
     assert got.filter(F.col("Reason").isNotNull()).count() > 0
+
+
+DISTRIBUTED = ["impute_group_median", "impute_median", "winsorize", "box_stats", "clean_customer_table",
+               "global_percent_rank", "fraud_watchlist", "cleaned_branch_report"]
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", DISTRIBUTED)
+def test_distributed_ranking_path_matches_sql(spark, name, scale, monkeypatch):
+    """Force the bucketed ranking used for high-cardinality groups: no single-task
+    percentile, and a few hundred values per bucket, so many buckets are used."""
+    from riskframe.operators import order_stats
+
+    monkeypatch.setattr(order_stats, "MAX_VALUES_PER_TASK", 0)
+    monkeypatch.setattr(order_stats, "ROWS_PER_BUCKET", 300)
+    data_dir = os.path.join(data_root(), scale)
+    query, sql = CASES[name]
+    problems = compare(query(spark, data_dir), duck(data_dir), sql, rel=1e-9, abs_=1e-9)
+    assert not problems, problems
