@@ -48,7 +48,10 @@ def output_dir(spark: SparkSession, name: str) -> str:
     """Folder for a job's written table ``name``; stable across reruns."""
     root = _conf(spark, _OUTPUT_KEY)
     if root is None:
-        root = checkpoint_dir(spark).rstrip("/") + "/riskframe-output"
+        # The configured shared folder, not the per-application subfolder that
+        # checkpoint() uses, so that a rerun replaces the earlier output.
+        base = _conf(spark, _CHECKPOINT_KEY) or checkpoint_dir(spark)
+        root = base.rstrip("/") + "/riskframe-output"
         spark.conf.set(_OUTPUT_KEY, root)
     return f"{root.rstrip('/')}/{name}"
 
