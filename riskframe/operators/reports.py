@@ -26,8 +26,14 @@ _KEY = "Customer_ID"
 
 
 def _keyed(df: DataFrame) -> DataFrame:
-    """Rows with a usable key, clustered by it for the joins that follow."""
-    return df.filter(F.col(_KEY).isNotNull()).repartition(_KEY)
+    """Rows with a usable key.
+
+    Not repartitioned by the key on purpose: the per-customer aggregates that
+    follow combine map-side first, so a customer holding a large share of the
+    rows is one row per task before any shuffle, and the joins' own exchanges
+    stay eligible for adaptive skew splitting.
+    """
+    return df.filter(F.col(_KEY).isNotNull())
 
 
 def _customer_multiplicity(customers: DataFrame) -> DataFrame:
