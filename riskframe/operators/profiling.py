@@ -71,7 +71,7 @@ def kernel_density(
     Bandwidth ``h = s n^(-1/5)`` with s the sample standard deviation; the
     grid runs from ``min - cut h`` to ``max + cut h``.  Groups with fewer
     than two values or no spread give no rows.  Distinct values are counted
-    first; each contributes to the ``grid`` points through an array that is
+    first; each is expanded to the ``grid`` points and the contributions are
     summed per point with map-side partial sums.
 
     Columns: the group, ``Point`` (1..grid), ``x`` and ``Density``, plus
@@ -98,18 +98,16 @@ def kernel_density(
 
     counts = vals.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
     with_stats = join_null_safe(counts, stats.select(*keys, "_h", "_lo", "_step"), keys)
-    contrib = F.transform(
-        F.sequence(F.lit(0), F.lit(grid - 1)),
-        lambda j: F.col("_c")
-        * F.exp(
-            F.lit(-0.5)
-            * F.pow((F.col("_lo") + j.cast("double") * F.col("_step") - F.col("_v")) / F.col("_h"), 2)
-        ),
-    )
-    sums = (
-        with_stats.select(*keys, F.posexplode(contrib).alias("_j", "_k"))
-        .groupBy(*keys, "_j")
-        .agg(F.sum("_k").alias("_k"))
+    # One row per (distinct value, grid point); the contribution is a plain
+    # column expression, so the expansion and the partial sums stay inside
+    # generated code.
+    points = with_stats.select(
+        *keys, "_c", "_v", "_h", "_lo", "_step",
+        F.explode(F.sequence(F.lit(0), F.lit(grid - 1))).alias("_j"),
+    )
+    z = (F.col("_lo") + F.col("_j").cast("double") * F.col("_step") - F.col("_v")) / F.col("_h")
+    sums = points.groupBy(*keys, "_j").agg(
+        F.sum(F.col("_c") * F.exp(F.lit(-0.5) * z * z)).alias("_k")
     )
     out = join_null_safe(sums, stats.select(*keys, "_n", "_h", "_lo", "_hi", "_step"), keys)
     x = F.when(F.col("_j") == grid - 1, F.col("_hi")).otherwise(
