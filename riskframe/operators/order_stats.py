@@ -150,10 +150,10 @@ def exact_quantiles(
     Returns one row per group that has a known value, with ``_count`` (known
     values) and one column ``q0, q1, ...`` per probability.
 
-    Values are counted per distinct (group, value) first.  When the widest
-    group has at most ``max_values_per_task`` distinct values -- checked
-    exactly before choosing -- each group's counts are small enough for the
-    exact ``percentile`` aggregate with a frequency column.  Otherwise the
+    When the widest group has at most ``max_values_per_task`` distinct
+    values -- checked with a distinct-count sketch before choosing -- values
+    are counted per distinct (group, value) and each group's counts are small
+    enough for the exact ``percentile`` aggregate with a frequency column.  Otherwise the
     groups are ranked in buckets (``rank_values``), which bounds every task
     by the bucket size instead of the group size.
     """
@@ -161,13 +161,15 @@ def exact_quantiles(
         max_values_per_task = MAX_VALUES_PER_TASK
     known = df.select(*by, value).filter(F.col(value).isNotNull())
     if max_values_per_task > 0:
-        counts = known.groupBy(*by, value).agg(F.count(F.lit(1)).alias("_n"))
-        widest = (
-            counts.groupBy(*by).agg(F.count(F.lit(1)).alias("_d")).agg(F.max("_d")).first()[0]
-            if by
-            else counts.agg(F.count(F.lit(1))).first()[0]
-        )
-        if widest is not None and widest <= max_values_per_task:
+        # Memory guard only: a mergeable distinct-count sketch (about 2% error,
+        # taken with a 10% margin) needs no shuffle of the values themselves.
+        sketch = F.approx_count_distinct(value, 0.02)
+        if by:
+            widest = known.groupBy(*by).agg(sketch.alias("_d")).agg(F.max("_d")).first()[0]
+        else:
+            widest = known.agg(sketch).first()[0]
+        if (widest or 0) * 1.1 <= max_values_per_task:
+            counts = known.groupBy(*by, value).agg(F.count(F.lit(1)).alias("_n"))
             pct = F.percentile(
                 F.col(value).cast("double"), [float(p) for p in probs], F.col("_n")
             )
