@@ -157,7 +157,9 @@ def branch_default_stream(
         F.sum("_amount").alias("_amount"),
         F.sum("_borrowers").alias("_borrowers"),
     )
-    sizes = customers.groupBy("Branch").agg(F.count(F.lit(1)).alias("_customers"))
+    # Customers per branch come from the fixed table: one row per branch, kept
+    # for the life of the query instead of rescanning customers every batch.
+    sizes = customers.groupBy("Branch").agg(F.count(F.lit(1)).alias("_customers")).persist()
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         report = branch_report(sizes, batch)

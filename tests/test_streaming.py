@@ -13,11 +13,11 @@ from riskframe.streaming import jobs
 
 
 def _land_in_waves(df, folder, waves=2):
-    from riskframe.functions.draws import keyed_uniform
-
-    u = keyed_uniform(7, "wave", *df.columns)
+    """Append ``df`` in waves; a per-row random split lets copies of a row arrive late."""
+    marked = df.withColumn("_u", F.rand(7)).cache()
     for w in range(waves):
-        df.filter(F.floor(u * waves) == w).repartition(2).write.mode("append").parquet(folder)
+        part = marked.filter(F.floor(F.col("_u") * waves) == w).drop("_u")
+        part.repartition(2).write.mode("append").parquet(folder)
         yield w
 
 
