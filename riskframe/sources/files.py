@@ -33,15 +33,22 @@ _TEXT_OPTIONS = {
 _NULL_MARKER = "\u0000"
 
 
-def read_customers(spark: SparkSession, path: str, stage: str = "raw") -> DataFrame:
+def read_customers(
+    spark: SparkSession, path: str, stage: str = "raw", fmt: str = "csv"
+) -> DataFrame:
     """Read a stage file or folder with its declared schema.
 
     Never infers types.  A missing path is an error, the header must name the
     declared columns in order, and a value that does not fit its column type
     fails the read.  A score written ``650.0`` is read as the double 650.0 and
-    the card type ``None`` stays the string ``None``.
+    the card type ``None`` stays the string ``None``.  ``fmt="parquet"``
+    reads a stage written as parquet, with the same declared schema.
     """
     schema = STAGE_SCHEMAS[stage]
+    if fmt == "parquet":
+        return spark.read.schema(schema).parquet(path)
+    if fmt != "csv":
+        raise ValueError(f"unknown format {fmt!r}")
     return (
         spark.read.options(**_TEXT_OPTIONS)
         # Unquoted empty fields come back as this marker and so as null; a

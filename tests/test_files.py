@@ -46,3 +46,12 @@ def test_missing_path_and_bad_values_fail(spark, tmp_path):
     bad.write_text(header + "\n" + "CUST_1,abc" + ",x" * 20 + "\n")
     with pytest.raises(Exception):
         read_customers(spark, str(bad)).collect()
+
+
+def test_parquet_stage_round_trip(spark, tmp_path):
+    # Made-up row for the test.
+    df = spark.createDataFrame([_row("CUST_000009", Occupation=" padded ")], RAW_SCHEMA)
+    path = str(tmp_path / "stage_parquet")
+    write_customers(df, path, fmt="parquet")
+    back = read_customers(spark, path, fmt="parquet")
+    assert back.schema == df.schema and back.collect() == df.collect()
