@@ -153,9 +153,9 @@ def exact_quantiles(
     When the widest group has at most ``max_values_per_task`` distinct
     values -- checked with a distinct-count sketch before choosing -- values
     are counted per distinct (group, value) and each group's counts are small
-    enough for the exact ``percentile`` aggregate with a frequency column.  Otherwise the
-    groups are ranked in buckets (``rank_values``), which bounds every task
-    by the bucket size instead of the group size.
+    enough for the exact ``percentile`` aggregate with a frequency column.
+    Otherwise the groups are ranked in buckets (``rank_values``), which bounds
+    every task by the bucket size instead of the group size.
     """
     if max_values_per_task is None:
         max_values_per_task = MAX_VALUES_PER_TASK
