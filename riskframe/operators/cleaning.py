@@ -38,6 +38,22 @@ def duplicate_summary(df: DataFrame) -> DataFrame:
     )
 
 
+def nan_to_null(df: DataFrame) -> DataFrame:
+    """NaN in any double column becomes null: missing is missing.
+
+    Spark orders NaN above every number and treats ``NaN > 0`` as true, which
+    would move quantile caps and risk rules; as null it is simply unknown.
+    """
+    from pyspark.sql.types import DoubleType, FloatType
+
+    fixes = {
+        f.name: F.when(~F.isnan(F.col(f.name)), F.col(f.name))
+        for f in df.schema.fields
+        if isinstance(f.dataType, (DoubleType, FloatType))
+    }
+    return df.withColumns(fixes) if fixes else df
+
+
 def drop_duplicate_rows(df: DataFrame) -> DataFrame:
     """Each distinct row once, comparing every column (nulls equal); not by key."""
     return df.dropDuplicates()
@@ -179,9 +195,10 @@ def clean_customers(
 ) -> DataFrame:
     """The cleaned 27-column table from the raw 22-column extract.
 
-    In order: drop exact duplicate rows; fill a null income with its
-    occupation's median; fill a null score with the overall median; clip
-    balance and spend to their 1st and 99th percentiles; append the five
+    In order: read NaN as missing; drop exact duplicate rows; fill a null
+    income with its occupation's median; fill a null score with the overall
+    median; clip balance and spend to their 1st and 99th percentiles; append
+    the five
     features over the filled and clipped values.  Every statistic is taken
     over the distinct rows, which are checkpointed once so that the several
     statistic passes and the final projection read them instead of repeating
@@ -197,7 +214,7 @@ def clean_customers(
     from riskframe.schema import CLEANED_COLUMNS
     from riskframe.session import cut_lineage
 
-    distinct = drop_duplicate_rows(raw)
+    distinct = drop_duplicate_rows(nan_to_null(raw))
     if checkpoint:
         distinct = cut_lineage(distinct)
 

@@ -184,3 +184,9 @@ def test_metrics_with_zero_denominators(spark):
 def test_customer_number_above_six_digits(spark):
     df = spark.createDataFrame([("CUST_1234567",), ("CUST_000001",), ("bad",)], "k string")
     assert [r[0] for r in df.select(customer_number("k")).collect()] == [1234567, 1, None]
+
+
+def test_nan_is_missing_when_cleaning(spark):
+    df = spark.createDataFrame([(1.0, 2.0), (float("nan"), 3.0), (None, 4.0)], "a double, b double")
+    got = [r["a"] for r in cleaning.nan_to_null(df).collect()]
+    assert got == [1.0, None, None]
