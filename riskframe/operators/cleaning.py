@@ -16,6 +16,7 @@ from riskframe.functions.numeric import clip
 from riskframe.operators.order_stats import (
     exact_quantiles,
     join_null_safe,
+    quantile_columns,
     quantile_scalars,
 )
 
@@ -219,9 +220,14 @@ def clean_customers(
         distinct = cut_lineage(distinct)
 
     medians = exact_quantiles(distinct, "Income", [0.5], by=["Occupation"], rows_per_bucket=rows_per_bucket)
-    (score_median,) = quantile_scalars(distinct, "Credit_Score", [0.5], rows_per_bucket=rows_per_bucket)
-    bal_lo, bal_hi = quantile_scalars(distinct, "Account_Balance", [0.01, 0.99], rows_per_bucket=rows_per_bucket)
-    sp_lo, sp_hi = quantile_scalars(distinct, "Avg_Monthly_Spend", [0.01, 0.99], rows_per_bucket=rows_per_bucket)
+    stats = quantile_columns(
+        distinct,
+        {"Credit_Score": [0.5], "Account_Balance": [0.01, 0.99], "Avg_Monthly_Spend": [0.01, 0.99]},
+        rows_per_bucket=rows_per_bucket,
+    )
+    (score_median,) = stats["Credit_Score"]
+    bal_lo, bal_hi = stats["Account_Balance"]
+    sp_lo, sp_hi = stats["Avg_Monthly_Spend"]
     latest = distinct.agg(F.max("Last_Transaction_Date")).scalar()
 
     filled = join_null_safe(

@@ -142,6 +142,7 @@ def exact_quantiles(
     by: Sequence[str] = (),
     rows_per_bucket: int | None = None,
     max_values_per_task: int | None = None,
+    method: str = "auto",
 ) -> DataFrame:
     """Linearly interpolated quantiles of the non-null ``value`` per group.
 
@@ -155,12 +156,15 @@ def exact_quantiles(
     are counted per distinct (group, value) and each group's counts are small
     enough for the exact ``percentile`` aggregate with a frequency column.
     Otherwise the groups are ranked in buckets (``rank_values``), which bounds
-    every task by the bucket size instead of the group size.
+    every task by the bucket size instead of the group size.  ``method``
+    ``"percentile"`` or ``"ranked"`` skips the check when the caller has sized
+    the column already.
     """
     if max_values_per_task is None:
         max_values_per_task = MAX_VALUES_PER_TASK
     known = df.select(*by, value).filter(F.col(value).isNotNull())
-    if max_values_per_task > 0:
+    use_percentile = method == "percentile"
+    if method == "auto" and max_values_per_task > 0:
         # Memory guard only: a mergeable distinct-count sketch (about 2% error,
         # taken with a 10% margin) needs no shuffle of the values themselves.
         sketch = F.approx_count_distinct(value, 0.02)
@@ -168,16 +172,17 @@ def exact_quantiles(
             widest = known.groupBy(*by).agg(sketch.alias("_d")).agg(F.max("_d")).first()[0]
         else:
             widest = known.agg(sketch).first()[0]
-        if (widest or 0) * 1.1 <= max_values_per_task:
-            counts = known.groupBy(*by, value).agg(F.count(F.lit(1)).alias("_n"))
-            pct = F.percentile(
-                F.col(value).cast("double"), [float(p) for p in probs], F.col("_n")
-            )
-            grouped = counts.groupBy(*by) if by else counts.groupBy()
-            out = grouped.agg(F.sum("_n").alias("_count"), pct.alias("_qs"))
-            return out.select(
-                *by, "_count", *[F.col("_qs")[i].alias(f"q{i}") for i in range(len(probs))]
-            )
+        use_percentile = (widest or 0) * 1.1 <= max_values_per_task
+    if use_percentile:
+        counts = known.groupBy(*by, value).agg(F.count(F.lit(1)).alias("_n"))
+        pct = F.percentile(
+            F.col(value).cast("double"), [float(p) for p in probs], F.col("_n")
+        )
+        grouped = counts.groupBy(*by) if by else counts.groupBy()
+        out = grouped.agg(F.sum("_n").alias("_count"), pct.alias("_qs"))
+        return out.select(
+            *by, "_count", *[F.col("_qs")[i].alias(f"q{i}") for i in range(len(probs))]
+        )
     rv = rank_values(known, [value], by, rows_per_bucket=rows_per_bucket)
     by = rv.by
 
@@ -238,6 +243,31 @@ def quantile_scalars(
     return [q.select(f"q{i}").scalar() for i in range(len(probs))]
 
 
+def quantile_columns(
+    df: DataFrame,
+    spec: dict[str, Sequence[float]],
+    rows_per_bucket: int | None = None,
+) -> dict[str, list[Column]]:
+    """Whole-table exact quantiles of several columns as scalar-subquery columns.
+
+    One sketch pass sizes every column at once; each column then takes the
+    single-task percentile or the bucketed ranking, as in ``exact_quantiles``.
+    """
+    limit = MAX_VALUES_PER_TASK
+    sizes = df.agg(
+        *[F.approx_count_distinct(F.col(c), 0.02).alias(f"d{i}") for i, c in enumerate(spec)]
+    ).first()
+    out = {}
+    for i, (c, probs) in enumerate(spec.items()):
+        small = limit > 0 and (sizes[f"d{i}"] or 0) * 1.1 <= limit
+        q = exact_quantiles(
+            df, c, probs, rows_per_bucket=rows_per_bucket,
+            method="percentile" if small else "ranked",
+        )
+        out[c] = [q.select(f"q{j}").scalar() for j in range(len(probs))]
+    return out
+
+
 def percent_rank_column(
     df: DataFrame, value: str, rows_per_bucket: int | None = None
 ) -> DataFrame:
