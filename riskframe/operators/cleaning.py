@@ -17,7 +17,6 @@ from riskframe.operators.order_stats import (
     exact_quantiles,
     join_null_safe,
     quantile_columns,
-    quantile_scalars,
 )
 
 
@@ -85,11 +84,8 @@ def impute_median(
     df: DataFrame, cols: Sequence[str], rows_per_bucket: int | None = None
 ) -> DataFrame:
     """Fill nulls of each column with its overall exact median (may end in .5)."""
-    fills = {}
-    for c in cols:
-        (median,) = quantile_scalars(df, c, [0.5], rows_per_bucket=rows_per_bucket)
-        fills[c] = F.coalesce(F.col(c).cast("double"), median)
-    return df.withColumns(fills)
+    medians = quantile_columns(df, {c: [0.5] for c in cols}, rows_per_bucket=rows_per_bucket)
+    return df.withColumns({c: F.coalesce(F.col(c).cast("double"), medians[c][0]) for c in cols})
 
 
 def winsorize(
@@ -103,11 +99,8 @@ def winsorize(
 
     Every row is kept; null stays null and never becomes a bound.
     """
-    caps = {}
-    for c in cols:
-        lo, hi = quantile_scalars(df, c, [lower, upper], rows_per_bucket=rows_per_bucket)
-        caps[c] = clip(F.col(c).cast("double"), lo, hi)
-    return df.withColumns(caps)
+    bounds = quantile_columns(df, {c: [lower, upper] for c in cols}, rows_per_bucket=rows_per_bucket)
+    return df.withColumns({c: clip(F.col(c).cast("double"), *bounds[c]) for c in cols})
 
 
 def approx_winsorize(
