@@ -20,6 +20,7 @@ from riskframe.sources.tables import read_table
 
 
 def cleaned_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned 27-column table built from the raw extract (not written)."""
     return cleaning.clean_customers(read_table(spark, data_dir, "bank_raw"))
 
 
@@ -45,22 +46,27 @@ def clean_customer_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cleaned_branch_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-branch customers, loans, defaults and rate of the cleaned table."""
     return reports.cleaned_branch_report(cleaned_table(spark, data_dir))
 
 
 def default_rate_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Borrowers, defaults and default rate per risk segment."""
     return reports.default_rate_by_segment(cleaned_table(spark, data_dir))
 
 
 def risk_default_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned rows per risk segment and default label."""
     return reports.cross_counts(cleaned_table(spark, data_dir), "Risk_Segment", "Default_Risk")
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlations of the 17 numeric cleaned columns, all pairs."""
     return profiling.correlation_matrix(cleaned_table(spark, data_dir), CLEANED_NUMERIC)
 
 
 def churn_balance_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Balance density of churned and retained customers, each normalised."""
     dens = profiling.kernel_density(
         cleaned_table(spark, data_dir), "Account_Balance", by="Customer_Churn", grid=200, cut=3.0
     )
@@ -70,18 +76,22 @@ def churn_balance_density(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revenue_trend_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily spend of the cleaned table with 7- and 30-row trailing means."""
     return trends.revenue_trend(cleaned_table(spark, data_dir), windows=(7, 30))
 
 
 def revenue_trend_tail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last ten days of the spend trend."""
     return trends.revenue_trend(cleaned_table(spark, data_dir), windows=(7, 30), last=10)
 
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cleaned customer's keyed train or test assignment."""
     return sampling.holdout_split(cleaned_table(spark, data_dir), "Customer_ID", 0.2, seed=42)
 
 
 def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five segmentation features scaled to mean 0 and unit population sd."""
     cleaned = cleaned_table(spark, data_dir)
     scaled = standardize_columns(cleaned, SEGMENT_FEATURES)
     return scaled.select("Customer_ID", *SEGMENT_FEATURES)

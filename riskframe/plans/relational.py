@@ -13,30 +13,36 @@ from riskframe.sources.tables import read_relations, read_table
 
 
 def riskiest_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top 10 low-score borrowers by rounded debt-to-income, then loan amount."""
     t = read_relations(spark, data_dir)
     return reports.riskiest_customers(t["bank_customers"], t["accounts"], t["loans"])
 
 
 def branch_default_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per branch: customers, amount disbursed, defaulted and total loans, rate."""
     t = read_relations(spark, data_dir)
     return reports.branch_default_rates(t["bank_customers"], t["loans"])
 
 
 def card_tier_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Joined rows and mean monthly spend per card type and credit tier."""
     t = read_relations(spark, data_dir)
     return reports.card_tier_spend(t["bank_customers"], t["accounts"], t["txn_summary"])
 
 
 def fraud_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flagged summaries plus those in the top 1% of both spend and count."""
     return reports.fraud_watchlist(read_table(spark, data_dir, "txn_summary"))
 
 
 def churn_by_account_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Joined rows, churned rows and churn rate per account type."""
     t = read_relations(spark, data_dir)
     return reports.churn_by_account_type(t["bank_customers"], t["accounts"], t["customer_status"])
 
 
 def top_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top 50 retained rows by estimated five-year lifetime value."""
     t = read_relations(spark, data_dir)
     return reports.top_lifetime_value(
         t["bank_customers"], t["accounts"], t["txn_summary"], t["customer_status"]
@@ -44,17 +50,20 @@ def top_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Primary- and foreign-key violations of the five relational tables."""
     t = read_relations(spark, data_dir)
     keys = {stored: pk for stored, pk in RELATIONS.values()}
     return constraints.check_constraints(t, keys, parent="bank_customers")
 
 
 def credit_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's credit tier from its score."""
     accounts = read_table(spark, data_dir, "accounts")
     return accounts.select("Account_ID", "Credit_Score", credit_tier_expr().alias("Credit_Tier"))
 
 
 def global_percent_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Percent rank of each summary's monthly spend over the whole table."""
     txns = read_table(spark, data_dir, "txn_summary").select("Transaction_ID", "Avg_Monthly_Spend")
     ranked = percent_rank_column(txns, "Avg_Monthly_Spend")
     return ranked.select(
@@ -63,6 +72,7 @@ def global_percent_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily spend of the summaries with a seven-row trailing mean."""
     txns = read_table(spark, data_dir, "txn_summary")
     daily = trends.daily_totals(txns, out="Daily_Spend")
     return trends.moving_average(daily, "Daily_Spend", "Last_Transaction_Date", 7, "MA_7").orderBy(
@@ -71,11 +81,13 @@ def moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def inject_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dirty copy of the customers with 2% of incomes blanked by keyed draw."""
     customers = read_table(spark, data_dir, "bank_customers")
     return sampling.inject_nulls(customers, "Income", 0.02, key="Customer_ID", seed=42)
 
 
 def inject_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dirty copy of the customers with 0.5% of rows copied by keyed draw."""
     customers = read_table(spark, data_dir, "bank_customers")
     return sampling.inject_duplicates(customers, 0.005, key="Customer_ID", seed=42)
 

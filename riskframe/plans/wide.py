@@ -17,34 +17,41 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, columns and surplus exact copies of the raw extract."""
     return cleaning.duplicate_summary(_raw(spark, data_dir))
 
 
 def drop_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct raw row once, all 22 columns compared, nulls equal."""
     return cleaning.drop_duplicate_rows(_raw(spark, data_dir))
 
 
 def impute_group_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows with a missing income filled by their occupation's median."""
     raw = _raw(spark, data_dir).select("Customer_ID", "Occupation", "Income")
     return cleaning.impute_group_median(raw, "Income", "Occupation")
 
 
 def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows with a missing credit score filled by the overall median."""
     raw = _raw(spark, data_dir).select("Customer_ID", "Credit_Score")
     return cleaning.impute_median(raw, ["Credit_Score"])
 
 
 def winsorize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Balance and spend of every raw row clipped to their 1st and 99th percentiles."""
     raw = _raw(spark, data_dir).select("Customer_ID", "Account_Balance", "Avg_Monthly_Spend")
     return cleaning.winsorize(raw, ["Account_Balance", "Avg_Monthly_Spend"])
 
 
 def approx_winsorize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As winsorize, with caps from a one-pass quantile sketch."""
     raw = _raw(spark, data_dir).select("Customer_ID", "Account_Balance", "Avg_Monthly_Spend")
     return cleaning.approx_winsorize(raw, ["Account_Balance", "Avg_Monthly_Spend"])
 
 
 def approx_group_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, known incomes and a sketch median income per occupation."""
     return cleaning.approx_group_median(_raw(spark, data_dir), "Income", "Occupation")
 
 
@@ -54,12 +61,14 @@ def validate_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def debt_to_income(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw row's debt-to-income ratio, 12 EMI / Income (0 without income)."""
     return _raw(spark, data_dir).select(
         "Customer_ID", "EMI", "Income", fx.debt_to_income().alias("Debt_to_Income_Ratio")
     )
 
 
 def credit_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw row's spend-to-balance utilisation proxy."""
     return _raw(spark, data_dir).select(
         "Customer_ID",
         "Avg_Monthly_Spend",
@@ -69,17 +78,20 @@ def credit_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recency_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from each raw row's last transaction to the table's latest date."""
     raw = _raw(spark, data_dir).select("Customer_ID", "Last_Transaction_Date")
     return with_recency_days(raw)
 
 
 def clv_proxy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw row's undiscounted five-year lifetime value."""
     return _raw(spark, data_dir).select(
         "Customer_ID", "Avg_Monthly_Spend", fx.clv_proxy().alias("CLV_Proxy")
     )
 
 
 def risk_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw row's rule-based risk segment from score and debt-to-income."""
     raw = _raw(spark, data_dir).withColumn("Debt_to_Income_Ratio", fx.debt_to_income())
     return raw.select(
         "Customer_ID", "Credit_Score", "Debt_to_Income_Ratio", fx.risk_segment().alias("Risk_Segment")
@@ -87,62 +99,74 @@ def risk_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalize_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Customers relation from the distinct raw rows."""
     return normalize.customers_relation(cleaning.drop_duplicate_rows(_raw(spark, data_dir)))
 
 
 def normalize_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Accounts relation from the distinct raw rows."""
     return normalize.accounts_relation(cleaning.drop_duplicate_rows(_raw(spark, data_dir)))
 
 
 def normalize_loans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Loans relation from the distinct raw rows, non-borrowers included."""
     return normalize.loans_relation(cleaning.drop_duplicate_rows(_raw(spark, data_dir)))
 
 
 def normalize_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Transactions summary relation from the distinct raw rows."""
     return normalize.transactions_relation(cleaning.drop_duplicate_rows(_raw(spark, data_dir)))
 
 
 def normalize_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Customer_Status churn relation from the distinct raw rows."""
     return normalize.status_relation(cleaning.drop_duplicate_rows(_raw(spark, data_dir)))
 
 
 def price_loans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw row's priced annual rate from its credit score, without noise."""
     return _raw(spark, data_dir).select(
         "Customer_ID", "Credit_Score", "Has_Loan", sx.priced_rate().alias("Priced_Rate")
     )
 
 
 def loan_installment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw row's standard 60-month instalment from amount and rate."""
     return _raw(spark, data_dir).select(
         "Customer_ID", "Loan_Amount", "Interest_Rate", sx.installment().alias("EMI_60")
     )
 
 
 def default_probability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw row's rule-based probability of default."""
     return _raw(spark, data_dir).select(
         "Customer_ID", "Has_Loan", sx.default_probability().alias("Default_Probability")
     )
 
 
 def loan_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw row's loan status, Active or Closed drawn per customer."""
     return _raw(spark, data_dir).select(
         "Customer_ID", "Has_Loan", "Default_Risk", sx.loan_status().alias("Drawn_Status")
     )
 
 
 def fraud_probability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw row's rule-based fraud probability from its activity."""
     return _raw(spark, data_dir).select(
         "Customer_ID", "Transaction_Count", sx.fraud_probability().alias("Fraud_Probability")
     )
 
 
 def churn_probability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw row's rule-based churn probability."""
     return _raw(spark, data_dir).select(
         "Customer_ID", sx.churn_probability().alias("Churn_Probability")
     )
 
 
 def score_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All five rule-based scores of each raw row in one pass."""
     return _raw(spark, data_dir).select(
         "Customer_ID",
         sx.priced_rate().alias("Priced_Rate"),
@@ -154,6 +178,7 @@ def score_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def draw_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A keyed 0/1 churn outcome for each raw row from its churn probability."""
     raw = _raw(spark, data_dir).select(
         "Customer_ID", sx.churn_probability().alias("Churn_Probability")
     )
@@ -161,14 +186,17 @@ def draw_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shuffle_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw rows in a seeded pseudo-random order of their content."""
     return sampling.shuffle_rows(_raw(spark, data_dir), seed=42)
 
 
 def daily_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total monthly spend per last-transaction date of the raw extract."""
     return trends.daily_totals(_raw(spark, data_dir)).orderBy("Last_Transaction_Date")
 
 
 def age_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Thirty equal-width age bins over the distinct raw rows."""
     distinct = cleaning.drop_duplicate_rows(_raw(spark, data_dir))
     return profiling.histogram(distinct, "Age", 30)
 
@@ -192,10 +220,12 @@ def age_density(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_rate_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Borrowers per credit-score band and interest-rate band."""
     return profiling.score_rate_grid(_raw(spark, data_dir))
 
 
 def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quartiles, whiskers and outliers of transaction counts by fraud flag."""
     distinct = cleaning.drop_duplicate_rows(_raw(spark, data_dir))
     return profiling.box_stats(distinct, "Transaction_Count", "Fraud_Flag")
 
