@@ -41,20 +41,29 @@ def _powers(base: int, n: int) -> np.ndarray:
 
 
 class WordHasher:
-    """Hashes the words of blocks of texts; keeps the tables of powers between blocks."""
+    """Hashes the words of blocks of texts; keeps the tables of powers between blocks.
 
-    def __init__(self) -> None:
+    separators: for each byte, whether it stands between words (white space by default).
+    """
+
+    def __init__(self, separators: np.ndarray = _SPACE) -> None:
         self._up = self._down = np.ones(1, np.uint64)
+        self._separators = separators
 
     def __call__(self, data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """data: UTF-8 bytes of adjoining texts; ends: where each text ends.
+        """The hashes of all words in order, and for each text how many words it has."""
+        words, starts, _ = self.spans(data, ends)
+        return words, np.diff(np.searchsorted(starts, ends), prepend=0)
 
-        Returns the hashes of all words in order, and for each text how many words it has.
+    def spans(self, data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Hash, start and end of every word.
+
+        data: UTF-8 bytes of adjoining texts; ends: where each text ends.
         """
         if len(data) + 1 > len(self._up):
             self._up = _powers(BASE, len(data) + 1)
             self._down = _powers(pow(BASE, -1, 1 << 64), len(data) + 1)
-        solid = ~_SPACE[data]
+        solid = ~self._separators[data]
         first = solid.copy()
         first[1:] &= ~solid[:-1]
         last = solid.copy()
@@ -65,8 +74,12 @@ class WordHasher:
         starts, stops = np.flatnonzero(first), np.flatnonzero(last) + 1
         sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum((_LOWER[data].astype(np.uint64) + np.uint64(1)) * self._up[: len(data)], out=sums[1:])
-        words = mixed((sums[stops] - sums[starts]) * self._down[starts])
-        return words, np.diff(np.searchsorted(starts, ends), prepend=0)
+        self._sums = sums
+        return self.hashes(starts, stops), starts, stops
+
+    def hashes(self, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        """Hashes of other stretches of the block that `spans` read last."""
+        return mixed((self._sums[stops] - self._sums[starts]) * self._down[starts])
 
 
 def text_blocks(column: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
