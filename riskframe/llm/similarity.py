@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskframe.llm.common import Stage, table
@@ -34,6 +34,8 @@ FREQUENT, MOST_FREQUENT = 32, 100_000
 #: Shingles that a task counts before it reports those it met several times.
 COUNTED_AT_ONCE = 6_000_000
 BINS = 32
+#: Up to this many document numbers are sent to all tasks; more are joined.
+IDS_SENT = 2_000_000
 
 
 def _sets(batch: pa.RecordBatch, width: int, hasher: WordHasher) -> Iterator[np.ndarray]:
@@ -122,7 +124,9 @@ def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, stage: Stage,
     close = stage.write(
         pairs.join(side("a"), "a").join(side("b"), "b")
         .filter(apart <= total - 2 * F.ceil(percent * total / (100 + percent))).select("a", "b", "doc_a", "doc_b"))
-    needed = close.select(F.explode(F.array("doc_a", "doc_b")).alias("doc_id")).distinct()
+    needed = stage.write(close.select(F.explode(F.array("doc_a", "doc_b")).alias("doc_id")).distinct())
+    if needed.count() <= IDS_SENT:  # spares the texts a shuffle
+        needed = F.broadcast(needed)
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
@@ -161,8 +165,10 @@ def similar_documents(docs: DataFrame, width: int = WIDTH, percent: int = PERCEN
     rows = groups.select("group", "leader", "common", "g.n", "g.prefix").select(
         "group", "leader", "common", "n", F.posexplode("prefix").alias("place", "shingle"), frequent.alias("_reaches"))
     rows = rows.select("shingle", "group", "leader", "n", "common", (F.col("_reaches") & (F.col("place") >= F.col("n") - F.col("common"))).alias("often"))
-    shared = rows.groupBy("shingle").agg(F.count("*").alias("met"), F.min(F.struct(F.expr("n - common").alias("own"), "leader", "n", "common")).alias("hub")).filter("met > 1")
-    buckets = stage.write(rows.join(shared, "shingle"))
+    bucket = Window.partitionBy("shingle")
+    buckets = stage.write(
+        rows.withColumn("met", F.count("*").over(bucket))
+        .withColumn("hub", F.min(F.struct(F.expr("n - common").alias("own"), "leader", "n", "common")).over(bucket)).filter("met > 1").drop("met"))
     hubs = (
         buckets.select(F.struct("n", "common", "often").alias("x"), F.col("hub").alias("y"), "leader").filter("leader != y.leader").filter(_may_link(percent))
         .groupBy("leader", F.col("y.leader").alias("hub")).count().groupBy("leader").agg(F.max_by("hub", F.struct("count", "hub")).alias("hub")))
