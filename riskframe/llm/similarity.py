@@ -15,7 +15,7 @@ pair of unconnected candidates is still compared, so no link between components
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +33,7 @@ PERCENT = 90
 FREQUENT, MOST_FREQUENT = 32, 100_000
 #: Shingles that a task counts before it reports those it met several times.
 COUNTED_AT_ONCE = 6_000_000
-BINS = 32
+BINS = 1024
 #: Up to this many document numbers are sent to all tasks; more are joined.
 IDS_SENT = 2_000_000
 
@@ -74,13 +74,13 @@ def frequent_shingles(texts: DataFrame, width: int) -> tuple[np.ndarray, np.ndar
 
 
 def _profiles(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Per document: size and number of its set, its frequent shingles, its prefix and its counts by hash range."""
+    """Per document: size and number of its set, its frequent shingles and its prefix."""
     shared = docs.sparkSession.sparkContext.broadcast(frequent_shingles(docs, width))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, (frequent, often) = WordHasher(), shared.value
         for batch in batches:
-            nodes, sizes, common, prefixes, bins = [], [], [], [], []
+            nodes, sizes, common, prefixes = [], [], [], []
             for s in _sets(batch, width, hasher):
                 n = np.zeros(len(s), np.int64)
                 if len(frequent) and len(s):
@@ -92,15 +92,14 @@ def _profiles(docs: DataFrame, width: int, percent: int) -> DataFrame:
                 sizes.append(len(s))
                 common.append(int((n > 0).sum()))
                 prefixes.append(prefix.view(np.int64))
-                bins.append(np.bincount((s >> np.uint64(59)).astype(np.int64), minlength=BINS).tolist())
             ends = np.cumsum([0, *map(len, prefixes)], dtype=np.int32)
             flat = np.concatenate([np.zeros(0, np.int64), *prefixes])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()), pa.array(common, pa.int64()),
-                 pa.ListArray.from_arrays(pa.array(ends), pa.array(flat)), pa.array(bins, pa.list_(pa.int32()))],
-                ["doc_id", "node", "n", "common", "prefix", "bins"])
+                 pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))],
+                ["doc_id", "node", "n", "common", "prefix"])
 
-    return docs.mapInArrow(run, "doc_id long, node long, n long, common long, prefix array<long>, bins array<int>")
+    return docs.mapInArrow(run, "doc_id long, node long, n long, common long, prefix array<long>")
 
 
 def _may_link(percent: int) -> Column:
@@ -114,39 +113,53 @@ def _may_link(percent: int) -> Column:
     return sizes & (~F.col("x.often") | ((100 + percent) * F.least("x.common", "y.common") >= percent * (n + m)))
 
 
-def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, stage: Stage, width: int, percent: int) -> DataFrame:
-    """The pairs (a, b) of nodes whose whole sets are alike enough."""
-    def side(name: str) -> DataFrame:
-        return nodes.select(F.col("node").alias(name), F.col("n").alias(f"n_{name}"), F.col("bins").alias(f"bins_{name}"), F.col("doc_id").alias(f"doc_{name}"))
-
-    total = F.col("n_a") + F.col("n_b")
-    apart = F.aggregate(F.zip_with("bins_a", "bins_b", lambda x, y: F.abs(x - y)), F.lit(0), lambda s, x: s + x)
-    close = stage.write(
-        pairs.join(side("a"), "a").join(side("b"), "b")
-        .filter(apart <= total - 2 * F.ceil(percent * total / (100 + percent))).select("a", "b", "doc_a", "doc_b"))
-    needed = stage.write(close.select(F.explode(F.array("doc_a", "doc_b")).alias("doc_id")).distinct())
-    if needed.count() <= IDS_SENT:  # spares the texts a shuffle
-        needed = F.broadcast(needed)
-
-    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = WordHasher()
-        for batch in batches:
-            sets = list(_sets(batch, width, hasher))
-            yield pa.RecordBatch.from_arrays([pa.array(map(_node, sets), pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())], ["node", "shingles"])
+def _counts_by_range(shingles: np.ndarray) -> bytes:
+    """How many of a set's hashes lie in each of BINS equal ranges, at most 255."""
+    return np.minimum(np.bincount((shingles >> np.uint64(54)).astype(np.int64), minlength=BINS), 255).astype(np.uint8).tobytes()
 
-    sets = stage.write(docs.join(needed, "doc_id", "left_semi").select("text").mapInArrow(whole, "node long, shingles binary").dropDuplicates(["node"]))
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for x, y in zip(batch.column("x"), batch.column("y"), strict=True):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(100 * both >= percent * (len(x) + len(y) - both))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    first = close.select("a", "b").join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a")
-    return first.join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b").select("a", "b", "x", "y").mapInArrow(compare, "a long, b long")
+def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, stage: Stage, width: int, percent: int) -> DataFrame:
+    """The pairs (a, b) of nodes whose whole sets are alike enough.
+
+    Counts by hash range rule out most pairs first: two sets differ in at least as many shingles as their counts do.
+    """
+    def lookup(pairs: DataFrame, make: Callable[[np.ndarray], bytes]) -> DataFrame:
+        """(node, n, data) of the nodes in the pairs, made anew from their documents' texts."""
+        needed = stage.write(nodes.join(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node").select("doc_id"))
+        if needed.count() <= IDS_SENT:  # spares the texts a shuffle
+            needed = F.broadcast(needed)
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            hasher = WordHasher()
+            for batch in batches:
+                for at in range(0, len(batch), 500):
+                    sets = list(_sets(batch.slice(at, 500), width, hasher))
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(map(_node, sets), pa.int64()), pa.array(map(len, sets), pa.int64()), pa.array(map(make, sets), pa.binary())], ["node", "n", "data"])
+
+        return stage.write(docs.join(needed, "doc_id", "left_semi").select("text").mapInArrow(run, "node long, n long, data binary").dropDuplicates(["node"]))
+
+    def kept(pairs: DataFrame, data: DataFrame, test: Callable[[int, int, pa.Buffer, pa.Buffer], bool]) -> DataFrame:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                sides = zip(batch["n"].to_pylist(), batch["m"].to_pylist(), batch["x"], batch["y"], strict=True)
+                yield batch.select(["a", "b"]).filter(pa.array([bool(test(n, m, x.as_buffer(), y.as_buffer())) for n, m, x, y in sides], pa.bool_()))
+
+        first = pairs.select("a", "b").join(data.select(F.col("node").alias("a"), "n", F.col("data").alias("x")), "a")
+        both = first.join(data.select(F.col("node").alias("b"), F.col("n").alias("m"), F.col("data").alias("y")), "b")
+        return both.select("a", "b", "n", "m", "x", "y").mapInArrow(run, "a long, b long")
+
+    def may(n: int, m: int, x: pa.Buffer, y: pa.Buffer) -> bool:
+        apart = np.abs(np.frombuffer(x, np.uint8).astype(np.int16) - np.frombuffer(y, np.uint8)).sum()
+        return apart <= n + m + 2 * (-percent * (n + m) // (100 + percent))
+
+    def alike(n: int, m: int, x: pa.Buffer, y: pa.Buffer) -> bool:
+        both = len(np.intersect1d(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), assume_unique=True))
+        return 100 * both >= percent * (n + m - both)
+
+    pairs = stage.write(pairs)
+    close = stage.write(kept(pairs, lookup(pairs, _counts_by_range), may))
+    return kept(close, lookup(close, np.ndarray.tobytes), alike)
 
 
 def similar_documents(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
