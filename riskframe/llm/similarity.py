@@ -30,7 +30,7 @@ WIDTH = 3
 PERCENT = 90
 #: Shingles in at least this many texts come last in the order. The list only steers the order, so its
 #: length is bounded and links do not depend on it.
-FREQUENT, MOST_FREQUENT = 32, 100_000
+FREQUENT, MOST_FREQUENT = 32, 500_000
 #: Shingles that a task counts before it reports those it met several times.
 COUNTED_AT_ONCE = 6_000_000
 BINS = 1024
@@ -55,7 +55,7 @@ def frequent_shingles(texts: DataFrame, width: int) -> tuple[np.ndarray, np.ndar
 
         def report() -> pa.RecordBatch:
             found, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *held]), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(found[n > 3].view(np.int64)), pa.array(n[n > 3])], ["shingle", "n"])
+            return pa.RecordBatch.from_arrays([pa.array(found[n > 1].view(np.int64)), pa.array(n[n > 1])], ["shingle", "n"])
 
         for batch in batches:
             for shingles in _sets(batch, width, hasher):
@@ -67,8 +67,8 @@ def frequent_shingles(texts: DataFrame, width: int) -> tuple[np.ndarray, np.ndar
         yield report()
 
     rows = texts.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    rows = rows.filter(F.col("n") >= FREQUENT).orderBy(F.desc("n"), "shingle").limit(MOST_FREQUENT).toPandas()
-    shingles, n = rows["shingle"].to_numpy(np.int64).view(np.uint64), rows["n"].to_numpy(np.int64)
+    rows = rows.filter(F.col("n") >= FREQUENT).orderBy(F.desc("n"), "shingle").limit(MOST_FREQUENT).toArrow()
+    shingles, n = rows["shingle"].to_numpy().view(np.uint64), rows["n"].to_numpy()
     order = np.argsort(shingles)
     return shingles[order], n[order]
 
