@@ -27,9 +27,13 @@ _TEXT_OPTIONS = {
     "dateFormat": "yyyy-MM-dd",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    # Quoted values may hold line breaks; only "\n" ends a row.
+    "multiLine": "true",
+    "lineSep": "\n",
 }
 
 
+ROWS_PER_FILE = 500_000
 _NULL_MARKER = "\u0000"
 
 
@@ -69,7 +73,8 @@ def write_customers(df: DataFrame, path: str, fmt: str = "csv") -> None:
     """
     writer = df.write.mode("overwrite")
     if fmt == "csv":
-        writer.options(**_TEXT_OPTIONS).csv(path)
+        # A file with line breaks inside values is read by one task, so files stay small.
+        writer.options(**_TEXT_OPTIONS).option("maxRecordsPerFile", ROWS_PER_FILE).csv(path)
     elif fmt == "parquet":
         writer.parquet(path)
     else:

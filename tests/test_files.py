@@ -38,6 +38,17 @@ def test_round_trip_keeps_values(spark, tmp_path):
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
 
 
+def test_line_breaks_in_values_come_back(spark, tmp_path):
+    # Made-up rows for the test: line feeds and carriage returns inside text.
+    rows = [_row("CUST_000001", Occupation="a\nb"), _row("CUST_000002", Occupation="a\r\nb"), _row("CUST_000003", Occupation="a\rb")]
+    df = spark.createDataFrame(rows, RAW_SCHEMA)
+    path = str(tmp_path / "stage")
+    write_customers(df, path)
+    back = read_customers(spark, path)
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
+    assert sorted(r[0] for r in back.select("Occupation").collect()) == ["a\nb", "a\r\nb", "a\rb"]
+
+
 def test_missing_path_and_bad_values_fail(spark, tmp_path):
     with pytest.raises(Exception):
         read_customers(spark, str(tmp_path / "absent")).collect()
