@@ -7,7 +7,8 @@ and the probabilities are then calibrated with one temperature fitted on texts h
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import zlib
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -104,14 +105,16 @@ def follow_the_leader(x: np.ndarray, y: np.ndarray, classes: int, epochs: int =
     return weights(z, n)
 
 
-def fit(counts: np.ndarray, labels: list[str], frequencies: np.ndarray, documents: int) -> LanguageModel:
+def fit(counts: Iterable[np.ndarray], labels: list[str], frequencies: np.ndarray, documents: int) -> LanguageModel:
     """Train on rows of n-gram counts; every fifth row only sets the temperature."""
     languages = sorted(set(labels))
     model = LanguageModel(languages, np.log((1 + documents) / (1 + frequencies)) + 1, np.zeros((FEATURES, len(languages))))
     if not languages:
         return model
     y = np.array([languages.index(v) for v in labels])
-    x = np.stack([model.vector(c) for c in counts]).astype(np.float32)
+    x = np.empty((len(y), FEATURES), np.float32)
+    for row, found in zip(x, counts, strict=True):
+        row[:] = model.vector(found)
     back = np.arange(len(y)) % 5 == 4
     model.weights = follow_the_leader(x[~back], y[~back], len(languages))
     if back.any():  # the squared logarithm keeps a few easy texts from driving the temperature to 0
@@ -137,7 +140,7 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = [(ngram_counts(t.as_py()), lang.as_py()) for t, lang in zip(batch.column("text"), batch.column("lang"), strict=True)]
         rows = [r for r in rows if r[0] is not None]
         yield pa.RecordBatch.from_arrays(
-            [pa.array([np.minimum(c, 65535).astype(np.uint16).tobytes() for c, _ in rows], pa.binary()), pa.array([lang for _, lang in rows], pa.string())],
+            [pa.array([zlib.compress(np.minimum(c, 65535).astype(np.uint16).tobytes(), 1) for c, _ in rows], pa.binary()), pa.array([lang for _, lang in rows], pa.string())],
             ["counts", "lang"])
 
 
@@ -157,7 +160,7 @@ def train_language_model(labelled: DataFrame, key: str = "doc_id", sample: int =
     rows = known.filter(F.col(key).isin(chosen)).select("text", "lang").mapInArrow(_counted, "counts binary, lang string").limit(2 * sample).collect() if chosen else []
     rows = sorted((r["lang"], bytes(r["counts"])) for r in rows)
     mixed = np.random.default_rng(1).permutation(len(rows))
-    counts = np.array([np.frombuffer(rows[i][1], np.uint16) for i in mixed]) if len(rows) else np.zeros((0, FEATURES))
+    counts = (np.frombuffer(zlib.decompress(rows[i][1]), np.uint16) for i in mixed)  # one at a time: the driver holds only the vectors
     return fit(counts, [rows[i][0] for i in mixed], frequencies[:-1], int(frequencies[-1]))
 
 
