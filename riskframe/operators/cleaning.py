@@ -18,6 +18,7 @@ from riskframe.operators.order_stats import (
     join_null_safe,
     quantile_columns,
 )
+from riskframe.session import cut_lineage
 
 
 class ValidationError(RuntimeError):
@@ -68,11 +69,12 @@ def impute_group_median(
     """Fill nulls of ``col`` with the exact median of its ``by`` group.
 
     Groups match on exact text and a null key is one group.  A group without a
-    known value keeps its nulls.  The median table has one row per group and
-    is joined back by key; the optimizer broadcasts it when it is small.
+    known value keeps its nulls.  The medians, one row per group, are written
+    first: the planner then knows their size and does not shuffle the whole
+    table by a column of few values.
     """
     med = exact_quantiles(df, col, [0.5], by=[by], rows_per_bucket=rows_per_bucket)
-    med = med.select(by, F.col("q0").alias("_median"))
+    med = cut_lineage(med.select(by, F.col("q0").alias("_median")), "medians")
     out = join_null_safe(df, med, [by], "left")
     filled = F.coalesce(F.col(col).cast("double"), F.col("_median"))
     return out.withColumn(col, filled.cast(df.schema[col].dataType)).drop("_median").select(
@@ -184,19 +186,15 @@ def validate_clean(
     return report
 
 
-def clean_customers(
-    raw: DataFrame, rows_per_bucket: int | None = None, checkpoint: bool = True
-) -> DataFrame:
+def clean_customers(raw: DataFrame, rows_per_bucket: int | None = None) -> DataFrame:
     """The cleaned 27-column table from the raw 22-column extract.
 
     In order: read NaN as missing; drop exact duplicate rows; fill a null
     income with its occupation's median; fill a null score with the overall
     median; clip balance and spend to their 1st and 99th percentiles; append
-    the five
-    features over the filled and clipped values.  Every statistic is taken
-    over the distinct rows, which are checkpointed once so that the several
-    statistic passes and the final projection read them instead of repeating
-    the deduplicating shuffle.
+    the five features over the filled and clipped values.  Every statistic is
+    taken over the distinct rows, which are written once so that each statistic
+    pass reads only its columns instead of repeating the deduplicating shuffle.
     """
     from riskframe.operators.features import (
         with_clv_proxy,
@@ -206,13 +204,9 @@ def clean_customers(
         with_risk_segment,
     )
     from riskframe.schema import CLEANED_COLUMNS
-    from riskframe.session import cut_lineage
-
-    distinct = drop_duplicate_rows(nan_to_null(raw))
-    if checkpoint:
-        distinct = cut_lineage(distinct)
 
-    medians = exact_quantiles(distinct, "Income", [0.5], by=["Occupation"], rows_per_bucket=rows_per_bucket)
+    distinct = cut_lineage(drop_duplicate_rows(nan_to_null(raw)), "distinct_customers")
+    filled = impute_group_median(distinct, "Income", "Occupation", rows_per_bucket)
     stats = quantile_columns(
         distinct,
         {"Credit_Score": [0.5], "Account_Balance": [0.01, 0.99], "Avg_Monthly_Spend": [0.01, 0.99]},
@@ -223,17 +217,13 @@ def clean_customers(
     sp_lo, sp_hi = stats["Avg_Monthly_Spend"]
     latest = distinct.agg(F.max("Last_Transaction_Date")).scalar()
 
-    filled = join_null_safe(
-        distinct, medians.select("Occupation", F.col("q0").alias("_median")), ["Occupation"], "left"
-    )
     filled = filled.withColumns(
         {
-            "Income": F.coalesce(F.col("Income"), F.col("_median")),
             "Credit_Score": F.coalesce(F.col("Credit_Score"), score_median),
             "Account_Balance": clip(F.col("Account_Balance"), bal_lo, bal_hi),
             "Avg_Monthly_Spend": clip(F.col("Avg_Monthly_Spend"), sp_lo, sp_hi),
         }
-    ).drop("_median")
+    )
     out = (
         filled.transform(with_debt_to_income)
         .transform(with_credit_utilization)

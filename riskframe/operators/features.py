@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions import features as fx
-from riskframe.functions import scoring as sx
 
 
 def with_debt_to_income(df: DataFrame) -> DataFrame:
@@ -35,31 +34,3 @@ def with_clv_proxy(df: DataFrame, years: int = fx.CLV_YEARS) -> DataFrame:
 
 def with_risk_segment(df: DataFrame) -> DataFrame:
     return df.withColumn("Risk_Segment", fx.risk_segment())
-
-
-def with_credit_tier(df: DataFrame) -> DataFrame:
-    return df.withColumn("Credit_Tier", fx.credit_tier())
-
-
-def with_customer_features(df: DataFrame) -> DataFrame:
-    """The five cleaning features, in table order."""
-    return (
-        df.transform(with_debt_to_income)
-        .transform(with_credit_utilization)
-        .transform(with_recency_days)
-        .transform(with_clv_proxy)
-        .transform(with_risk_segment)
-    )
-
-
-def with_portfolio_scores(df: DataFrame, fraud_threshold: int = sx.FRAUD_COUNT_THRESHOLD) -> DataFrame:
-    """Priced rate, standard instalment and the three outcome probabilities."""
-    return df.withColumns(
-        {
-            "Priced_Rate": sx.priced_rate(),
-            "EMI_60": sx.installment(),
-            "Default_Probability": sx.default_probability(),
-            "Fraud_Probability": sx.fraud_probability(threshold=fraud_threshold),
-            "Churn_Probability": sx.churn_probability(),
-        }
-    )

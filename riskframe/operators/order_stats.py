@@ -6,8 +6,8 @@ one task.  Here the work is spread instead:
 
 1. count rows per distinct (group, value) -- a map-side combined aggregate,
    so a value held by a third of all rows becomes a single row;
-2. cut the value axis into buckets at approximate quantile boundaries
-   (collected once, a bounded list of literals); buckets are shared by all
+2. cut the value axis into buckets at boundaries read off a keyed sample of
+   the distinct values, about twenty per bucket; buckets are shared by all
    groups, so a hot group is spread over all buckets;
 3. take running counts inside each (group, bucket) with a window;
 4. add the running totals of lower buckets, which come from a small table
@@ -28,15 +28,15 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskframe.functions.draws import keyed_uniform
+
 # Constant group column standing for "the whole table".
 WHOLE_TABLE = "_whole_table"
 
-# Distinct values per bucket the planner aims for.
+# Distinct values that one task ranks.
 ROWS_PER_BUCKET = 2_000_000
-MAX_BUCKETS = 65_536
-# A group whose distinct values are at most this many is small enough for
-# one task to hold its value counts; larger groups are ranked in buckets.
-MAX_VALUES_PER_TASK = 1_000_000
+# Sampled distinct values per bucket that place its boundaries.
+SAMPLED_PER_BUCKET = 20
 
 
 def join_null_safe(
@@ -74,14 +74,23 @@ class RankedValues:
         return self.buckets.groupBy(*self.by).agg(F.sum("_tot").alias("_count"))
 
 
-def _boundaries(df: DataFrame, column: str, buckets: int) -> list[float]:
-    probs = [i / buckets for i in range(1, buckets)]
-    accuracy = max(10_000, 20 * buckets)
-    row = df.select(
-        F.percentile_approx(F.col(column).cast("double"), probs, accuracy).alias("b")
-    ).first()
-    values = row["b"] if row is not None and row["b"] is not None else []
-    return sorted({v for v in values if v is not None and not math.isnan(v)})
+def _boundaries(df: DataFrame, column: str, rows_per_bucket: int) -> list[float]:
+    """Values that cut the distinct values of ``column`` into buckets of roughly equal size.
+
+    Each task of the sketch and of the sample keeps a fixed share of the distinct
+    values, never the column.  A value is sampled by its hash, so a repeated
+    value is no likelier to be drawn than a rare one.
+    """
+    value = F.col(column).cast("double")
+    values = df.select(value.alias("v")).filter(F.col("v").isNotNull() & ~F.isnan("v"))
+    distinct = values.agg(F.approx_count_distinct("v", 0.02)).first()[0]
+    buckets = math.ceil(distinct / max(1, rows_per_bucket))
+    if buckets < 2:
+        return []
+    share = SAMPLED_PER_BUCKET * buckets / distinct
+    drawn = values.filter(keyed_uniform(0, "boundaries", "v") < share).distinct().collect()
+    found = sorted(r["v"] for r in drawn if math.isfinite(r["v"]))
+    return sorted({found[i * len(found) // buckets] for i in range(1, buckets)}) if found else []
 
 
 def rank_values(
@@ -89,7 +98,6 @@ def rank_values(
     order: Sequence[str],
     by: Sequence[str] = (),
     rows_per_bucket: int | None = None,
-    buckets: int | None = None,
 ) -> RankedValues:
     """Exact ascending positions of the distinct ``order`` keys within ``by`` groups."""
     rows_per_bucket = rows_per_bucket or ROWS_PER_BUCKET
@@ -99,10 +107,7 @@ def rank_values(
         by = [WHOLE_TABLE]
     lead = order[0]
     counts = df.groupBy(*by, *order).agg(F.count(F.lit(1)).alias("_n"))
-    if buckets is None:
-        rows = df.count()
-        buckets = min(MAX_BUCKETS, max(1, math.ceil(rows / max(1, rows_per_bucket))))
-    bounds = _boundaries(df, lead, buckets) if buckets > 1 else []
+    bounds = _boundaries(df, lead, rows_per_bucket)
     if bounds:
         splits = [-math.inf, *bounds, math.inf]
         bucketizer = Bucketizer(
@@ -141,48 +146,17 @@ def exact_quantiles(
     probs: Sequence[float],
     by: Sequence[str] = (),
     rows_per_bucket: int | None = None,
-    max_values_per_task: int | None = None,
-    method: str = "auto",
 ) -> DataFrame:
     """Linearly interpolated quantiles of the non-null ``value`` per group.
 
-    With the n known values sorted v1..vn and ``h = (n - 1) p + 1``,
+    With the n known values sorted v0..v(n-1) and ``h = (n - 1) p``,
     ``q(p) = v[floor h] + (h - floor h) (v[floor h + 1] - v[floor h])``.
     Returns one row per group that has a known value, with ``_count`` (known
-    values) and one column ``q0, q1, ...`` per probability.
-
-    When the widest group has at most ``max_values_per_task`` distinct
-    values -- checked with a distinct-count sketch before choosing -- values
-    are counted per distinct (group, value) and each group's counts are small
-    enough for the exact ``percentile`` aggregate with a frequency column.
-    Otherwise the groups are ranked in buckets (``rank_values``), which bounds
-    every task by the bucket size instead of the group size.  ``method``
-    ``"percentile"`` or ``"ranked"`` skips the check when the caller has sized
-    the column already.
+    values) and one column ``q0, q1, ...`` per probability.  Ranks come from
+    ``rank_values``, so a task holds a bucket of values, whatever the size of
+    the table or of a group, and the bucket size does not change the result.
     """
-    if max_values_per_task is None:
-        max_values_per_task = MAX_VALUES_PER_TASK
     known = df.select(*by, value).filter(F.col(value).isNotNull())
-    use_percentile = method == "percentile"
-    if method == "auto" and max_values_per_task > 0:
-        # Memory guard only: a mergeable distinct-count sketch (about 2% error,
-        # taken with a 10% margin) needs no shuffle of the values themselves.
-        sketch = F.approx_count_distinct(value, 0.02)
-        if by:
-            widest = known.groupBy(*by).agg(sketch.alias("_d")).agg(F.max("_d")).first()[0]
-        else:
-            widest = known.agg(sketch).first()[0]
-        use_percentile = (widest or 0) * 1.1 <= max_values_per_task
-    if use_percentile:
-        counts = known.groupBy(*by, value).agg(F.count(F.lit(1)).alias("_n"))
-        pct = F.percentile(
-            F.col(value).cast("double"), [float(p) for p in probs], F.col("_n")
-        )
-        grouped = counts.groupBy(*by) if by else counts.groupBy()
-        out = grouped.agg(F.sum("_n").alias("_count"), pct.alias("_qs"))
-        return out.select(
-            *by, "_count", *[F.col("_qs")[i].alias(f"q{i}") for i in range(len(probs))]
-        )
     rv = rank_values(known, [value], by, rows_per_bucket=rows_per_bucket)
     by = rv.by
 
@@ -191,9 +165,9 @@ def exact_quantiles(
         "_count",
         F.posexplode(F.array(*[F.lit(float(p)) for p in probs])).alias("_pi", "_p"),
     )
-    h = (F.col("_count") - 1).cast("double") * F.col("_p") + F.lit(1.0)
-    targets = targets.withColumn("_h", h).withColumn("_lo", F.floor("_h").cast("long"))
-    targets = targets.withColumn("_frac", F.col("_h") - F.col("_lo").cast("double"))
+    h = (F.col("_count") - 1).cast("double") * F.col("_p")
+    targets = targets.withColumn("_h", h).withColumn("_lo", F.floor("_h").cast("long") + 1)
+    targets = targets.withColumn("_frac", F.col("_h") - F.floor("_h").cast("double"))
     targets = targets.withColumn("_hi", F.least(F.col("_lo") + 1, F.col("_count")))
     ranks = targets.select(
         *by,
@@ -229,42 +203,20 @@ def exact_quantiles(
     return out.drop(WHOLE_TABLE) if WHOLE_TABLE in by else out
 
 
-def quantile_scalars(
-    df: DataFrame,
-    value: str,
-    probs: Sequence[float],
-    rows_per_bucket: int | None = None,
-    max_values_per_task: int | None = None,
-) -> list[Column]:
-    """Whole-table exact quantiles as scalar-subquery columns (one value each)."""
-    q = exact_quantiles(
-        df, value, probs, rows_per_bucket=rows_per_bucket, max_values_per_task=max_values_per_task
-    )
-    return [q.select(f"q{i}").scalar() for i in range(len(probs))]
-
-
 def quantile_columns(
     df: DataFrame,
     spec: dict[str, Sequence[float]],
     rows_per_bucket: int | None = None,
 ) -> dict[str, list[Column]]:
-    """Whole-table exact quantiles of several columns as scalar-subquery columns.
+    """Whole-table exact quantiles of several columns as constants; null for a column without values.
 
-    One sketch pass sizes every column at once; each column then takes the
-    single-task percentile or the bucketed ranking, as in ``exact_quantiles``.
+    Each column is ranked once, here.  Later passes over ``df`` then hold plain
+    numbers instead of repeating the ranking.
     """
-    limit = MAX_VALUES_PER_TASK
-    sizes = df.agg(
-        *[F.approx_count_distinct(F.col(c), 0.02).alias(f"d{i}") for i, c in enumerate(spec)]
-    ).first()
     out = {}
-    for i, (c, probs) in enumerate(spec.items()):
-        small = limit > 0 and (sizes[f"d{i}"] or 0) * 1.1 <= limit
-        q = exact_quantiles(
-            df, c, probs, rows_per_bucket=rows_per_bucket,
-            method="percentile" if small else "ranked",
-        )
-        out[c] = [q.select(f"q{j}").scalar() for j in range(len(probs))]
+    for c, probs in spec.items():
+        row = exact_quantiles(df, c, probs, rows_per_bucket=rows_per_bucket).first()
+        out[c] = [F.lit(row[f"q{j}"] if row else None).cast("double") for j in range(len(probs))]
     return out
 
 

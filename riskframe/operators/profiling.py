@@ -18,6 +18,7 @@ from riskframe.operators.order_stats import (
     exact_quantiles,
     join_null_safe,
 )
+from riskframe.session import cut_lineage
 
 
 def histogram(df: DataFrame, col: str = "Age", bins: int = 30) -> DataFrame:
@@ -210,6 +211,7 @@ def box_stats(
     q = q.withColumn("_lo", F.col("Q1") - 1.5 * F.col("_iqr")).withColumn(
         "_hi", F.col("Q3") + 1.5 * F.col("_iqr")
     )
+    q = cut_lineage(q, "quartiles")  # of known size, so that the rows are not shuffled by a column of few values
     x = F.col(col)
     joined = join_null_safe(vals, q.select(by, "_lo", "_hi"), [by])
     fences = joined.groupBy(by).agg(

@@ -13,7 +13,7 @@ Ratios are rounded half up on their exact value with integer arithmetic.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -42,6 +42,12 @@ def _customer_multiplicity(customers: DataFrame) -> DataFrame:
     )
 
 
+def _first_per_customer(rows: DataFrame, n: int, *order: Column) -> DataFrame:
+    """Each customer's first ``n`` rows; a task drops its surplus rows before the shuffle."""
+    place = F.row_number().over(Window.partitionBy(_KEY).orderBy(*order))
+    return rows.withColumn("_place", place).filter(F.col("_place") <= n).drop("_place")
+
+
 def riskiest_customers(
     customers: DataFrame,
     accounts: DataFrame,
@@ -54,29 +60,34 @@ def riskiest_customers(
     One candidate row per (customer, account, loan) combination; DTI_Ratio is
     ``12 EMI / Income`` rounded half up to 2 places, null for a missing or
     zero income.  Ties fall to the larger loan, then customer key and score.
+    Ratio and loan come before the score in the order, so only the first ``n``
+    loans of customers with such an account, and each customer's ``n`` lowest
+    scores, can be in the result; nothing else is combined.
     """
-    acc = accounts.filter((F.col("Credit_Score") < score_below) & F.col(_KEY).isNotNull())
-    ln = loans.filter((F.col("Has_Loan") == F.lit(True)) & F.col(_KEY).isNotNull())
-    joined = (
-        customers.select(_KEY, "Age", "Income")
-        .join(acc.select(_KEY, "Credit_Score"), _KEY)
-        .join(ln.select(_KEY, "Loan_Amount", "EMI"), _KEY)
+    acc = accounts.filter((F.col("Credit_Score") < score_below) & F.col(_KEY).isNotNull()).select(
+        _KEY, "Credit_Score"
     )
+    ln = loans.filter((F.col("Has_Loan") == F.lit(True)) & F.col(_KEY).isNotNull())
     dti = half_up_ratio(F.lit(12) * cents(F.col("EMI")), cents(F.col("Income")), 2)
-    out = joined.select(
-        _KEY,
-        "Age",
-        "Credit_Score",
-        "Loan_Amount",
-        "Income",
-        F.when(F.col("Income") != 0, dti).alias("DTI_Ratio"),
-    )
-    return out.orderBy(
+    order = [
         F.col("DTI_Ratio").desc_nulls_last(),
         F.col("Loan_Amount").desc_nulls_last(),
         F.col(_KEY).asc(),
-        F.col("Credit_Score").asc(),
-    ).limit(n)
+    ]
+    borrowed = (
+        customers.select(_KEY, "Age", "Income")
+        .join(ln.select(_KEY, "Loan_Amount", "EMI"), _KEY)
+        .join(acc, _KEY, "left_semi")
+        .withColumn("DTI_Ratio", F.when(F.col("Income") != 0, dti))
+        .orderBy(*order)
+        .limit(n)
+    )
+    return (
+        borrowed.join(_first_per_customer(acc, n, F.col("Credit_Score").asc()), _KEY)
+        .select(_KEY, "Age", "Credit_Score", "Loan_Amount", "Income", "DTI_Ratio")
+        .orderBy(*order, F.col("Credit_Score").asc())
+        .limit(n)
+    )
 
 
 def branch_default_rates(customers: DataFrame, loans: DataFrame) -> DataFrame:
@@ -208,38 +219,36 @@ def top_lifetime_value(
 ) -> DataFrame:
     """Top ``n`` retained rows by five-year value ``spend * 12 * 5``.
 
-    Retained means ``Customer_Churn`` false; null is excluded.  Each status
-    row of a customer repeats the customer's combinations; at most ``n``
-    repeats can reach a top ``n``, so repeats beyond that are not produced.
+    Retained means ``Customer_Churn`` false; null is excluded.  One row per
+    (customer, account, summary, status row) combination.  Value comes before
+    balance in the order, so only the first ``n`` summaries of retained account
+    holders and each customer's ``n`` largest balances are combined, and only
+    the first ``n`` of those rows are repeated per status row, ``n`` times at most.
     """
     retained = _keyed(status).groupBy(_KEY).agg(
         F.count_if(F.col("Customer_Churn") == F.lit(False)).alias("_f")
     ).filter(F.col("_f") > 0)
-    joined = (
-        customers.filter(F.col(_KEY).isNotNull())
+    acc = _keyed(accounts).select(_KEY, "Account_Balance")
+    clv = (F.col("Avg_Monthly_Spend") * 12 * 5).cast("double")
+    order = [F.col("Estimated_5Yr_CLV").desc_nulls_last(), F.col(_KEY)]
+    largest = F.col("Account_Balance").desc_nulls_last()
+    valued = (
+        _keyed(customers)
         .select(_KEY, "Age", "Occupation")
-        .join(_keyed(accounts).select(_KEY, "Account_Balance"), _KEY)
         .join(_keyed(txns).select(_KEY, "Avg_Monthly_Spend"), _KEY)
         .join(retained, _KEY)
+        .join(acc, _KEY, "left_semi")
+        .withColumn("Estimated_5Yr_CLV", clv)
+        .orderBy(*order)
+        .limit(n)
     )
-    clv = (F.col("Avg_Monthly_Spend") * 12 * 5).cast("double")
-    rows = joined.select(
-        _KEY,
-        "Age",
-        "Occupation",
-        "Account_Balance",
-        "Avg_Monthly_Spend",
-        clv.alias("Estimated_5Yr_CLV"),
-        F.explode(F.sequence(F.lit(1), F.least(F.col("_f"), F.lit(n)).cast("int"))).alias("_copy"),
-    )
+    rows = valued.join(_first_per_customer(acc, n, largest), _KEY).orderBy(*order, largest).limit(n)
+    copies = F.explode(F.sequence(F.lit(1), F.least(F.col("_f"), F.lit(n)).cast("int")))
     return (
-        rows.orderBy(
-            F.col("Estimated_5Yr_CLV").desc_nulls_last(),
-            F.col(_KEY),
-            F.col("Account_Balance").desc_nulls_last(),
-        )
+        rows.withColumn("_copy", copies)
+        .orderBy(*order, largest)
         .limit(n)
-        .drop("_copy")
+        .select(_KEY, "Age", "Occupation", "Account_Balance", "Avg_Monthly_Spend", "Estimated_5Yr_CLV")
     )
 
 

@@ -27,7 +27,7 @@ def cleaned_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_validated(cleaned: DataFrame, path: str) -> DataFrame:
     """Materialise, validate strictly, then replace the table at ``path``.
 
-    The table is checkpointed first so that validation and the write read
+    The table is staged first so that validation and the write read
     the same rows without recomputing them; a failed check raises before
     anything is written.
     """

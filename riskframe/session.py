@@ -1,4 +1,4 @@
-"""Where jobs put tables they write and checkpoints they cut lineage with.
+"""Where jobs put tables they write and stage.
 
 On a cluster the shared folder comes from the session setting
 ``spark.checkpoint.dir``.  Outputs of the jobs go below
@@ -61,12 +61,14 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return output_dir(spark, f"_runs/{name}-{uuid.uuid4().hex}")
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint: materialise ``df`` in the shared checkpoint folder.
+def cut_lineage(df: DataFrame, name: str = "staged") -> DataFrame:
+    """Write ``df`` as Parquet in the shared folder and read it back.
 
-    Used where a plan would otherwise recompute an expensive prefix (the
-    deduplicating shuffle, the quantile passes) for several actions, and so
-    that a lost executor re-reads the checkpoint instead of replaying it.
+    Used where several actions would otherwise recompute an expensive prefix
+    (the deduplicating shuffle, the quantile passes).  Each later pass reads only
+    its own columns, a lost executor rereads the files, and the planner knows
+    the table's real size, so it broadcasts a small one by its ordinary rule.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

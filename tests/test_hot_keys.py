@@ -12,6 +12,7 @@ import random
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from riskframe.operators import reports
 from riskframe.plans import relational
@@ -72,3 +73,21 @@ def hot_dir(spark, tmp_path_factory):
 def test_reports_with_a_hot_customer(spark, hot_dir, query, sql, ordered):
     problems = compare(query(spark, hot_dir), duck(hot_dir), sql, ordered=ordered)
     assert not problems, problems
+
+
+def test_only_rows_that_can_win_are_combined(spark):
+    """One made-up customer with thousands of accounts, loans and summaries; all pairs would be 25 million rows."""
+    many = spark.range(5000)
+    key = F.lit("CUST_000001").alias("Customer_ID")
+    customers = spark.range(1).select(key, F.lit(40).alias("Age"), F.lit("Retired").alias("Occupation"), F.lit(1200).cast("decimal(15,2)").alias("Income"))
+    accounts = many.select(key, (F.col("id") % 500 + 300).cast("int").alias("Credit_Score"), F.col("id").cast("decimal(15,2)").alias("Account_Balance"))
+    loans = many.select(key, F.lit(True).alias("Has_Loan"), F.col("id").cast("decimal(15,2)").alias("Loan_Amount"), (F.col("id") % 100).cast("decimal(10,2)").alias("EMI"))
+    txns = many.select(key, F.col("id").cast("decimal(15,2)").alias("Avg_Monthly_Spend"))
+    status = spark.range(3).select(key, F.lit(False).alias("Customer_Churn"))
+
+    risky = reports.riskiest_customers(customers, accounts, loans, n=15).collect()
+    # ten accounts have the lowest score, so the largest loan of the highest ratio takes ten places
+    assert [(r["DTI_Ratio"], r["Loan_Amount"], r["Credit_Score"]) for r in risky] == [(0.99, 4999, 300)] * 10 + [(0.99, 4999, 301)] * 5
+
+    top = reports.top_lifetime_value(customers, accounts, txns, status, n=7).collect()
+    assert [(r["Avg_Monthly_Spend"], r["Account_Balance"]) for r in top] == [(4999, 4999)] * 3 + [(4999, 4998)] * 3 + [(4999, 4997)]

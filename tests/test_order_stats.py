@@ -31,14 +31,12 @@ def sample(spark):
     return spark.createDataFrame(rows, "id long, g string, v double")
 
 
-@pytest.mark.parametrize("per_bucket,per_task", [(10**9, 0), (97, 0), (10**9, 10**6)])
-def test_grouped_quantiles_match_brute_force(spark, sample, per_bucket, per_task):
+@pytest.mark.parametrize("per_bucket", [10**9, 97, 5])
+def test_grouped_quantiles_match_brute_force(spark, sample, per_bucket):
     probs = [0.01, 0.25, 0.5, 0.99]
     got = {
         r["g"]: r
-        for r in exact_quantiles(
-            sample, "v", probs, by=["g"], rows_per_bucket=per_bucket, max_values_per_task=per_task
-        ).collect()
+        for r in exact_quantiles(sample, "v", probs, by=["g"], rows_per_bucket=per_bucket).collect()
     }
     rows = sample.collect()
     groups = {r["g"] for r in rows}
@@ -65,9 +63,17 @@ def test_percent_rank_matches_window(spark, sample, per_bucket):
     assert joined.count() == sample.count()
 
 
-@pytest.mark.parametrize("per_task", [0, 10**6])
-def test_quantiles_of_small_example(spark, per_task):
+def test_quantiles_do_not_depend_on_the_bucket_size(spark, sample):
+    found = [
+        {tuple(r) for r in exact_quantiles(sample, "v", [0.01, 0.5, 0.99], by=["g"], rows_per_bucket=size).collect()}
+        for size in (10**9, 200, 7)
+    ]
+    assert found[0] == found[1] == found[2]
+
+
+@pytest.mark.parametrize("per_bucket", [10**9, 1])
+def test_quantiles_of_small_example(spark, per_bucket):
     df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (4.0,), (100.0,), (None,)], "v double")
-    row = exact_quantiles(df, "v", [0.01, 0.99], max_values_per_task=per_task).collect()[0]
+    row = exact_quantiles(df, "v", [0.01, 0.99], rows_per_bucket=per_bucket).collect()[0]
     assert row["q0"] == pytest.approx(1.04)
     assert row["q1"] == pytest.approx(96.16)

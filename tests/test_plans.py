@@ -7,7 +7,6 @@ import re
 
 import pytest
 
-from riskframe.operators import order_stats
 from riskframe.plans import cleaned, relational, wide
 
 PYTHON_NODES = ("PythonUDF", "ArrowEvalPython", "BatchEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
@@ -29,8 +28,7 @@ def test_no_python_evaluation(spark, small_dir, query):
     assert not [n for n in PYTHON_NODES if n in plan]
 
 
-def test_percent_rank_windows_are_partitioned_by_bucket(spark, small_dir, monkeypatch):
-    monkeypatch.setattr(order_stats, "MAX_VALUES_PER_TASK", 0)
+def test_percent_rank_windows_are_partitioned_by_bucket(spark, small_dir):
     df = relational.global_percent_rank(spark, small_dir)
     df.collect()
     plan = _plan(df)
@@ -46,3 +44,14 @@ def test_scans_are_pruned_and_filtered(spark, small_dir):
     assert "EqualTo(Has_Loan,true)" in text
     scans = re.findall(r"ReadSchema: struct<([^>]*)>", text)
     assert scans and all(len(re.findall(r"\w+:", s)) <= 4 for s in scans)
+
+
+def test_medians_do_not_shuffle_the_table_by_group(spark, small_dir):
+    """Under a broadcast limit that only the written medians stay below, the rows are not shuffled."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "15000")
+    try:
+        plan = _plan(wide.impute_group_median(spark, small_dir))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan

@@ -96,11 +96,9 @@ DISTRIBUTED = ["impute_group_median", "impute_median", "winsorize", "box_stats",
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", DISTRIBUTED)
 def test_distributed_ranking_path_matches_sql(spark, name, scale, monkeypatch):
-    """Force the bucketed ranking used for high-cardinality groups: no single-task
-    percentile, and a few hundred values per bucket, so many buckets are used."""
+    """A few hundred values per bucket, so that many buckets are used."""
     from riskframe.operators import order_stats
 
-    monkeypatch.setattr(order_stats, "MAX_VALUES_PER_TASK", 0)
     monkeypatch.setattr(order_stats, "ROWS_PER_BUCKET", 300)
     data_dir = os.path.join(data_root(), scale)
     query, sql = CASES[name]
