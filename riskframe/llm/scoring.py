@@ -28,6 +28,8 @@ CONTEXT, WIDTH = 4, 24
 COUNTS_HELD = 400_000
 #: Of a task's positions, one in THINNING is learned in each pass.
 PASSES, THINNING, NOISE, BATCH, RATE = 2, 16, 64, 4096, 0.05
+#: Positions normalised at once; their logits fit a core's cache.
+SCORED_AT_ONCE = 512
 END = 0
 TOKENS_COUNTED_AT_ONCE = 4_000_000
 
@@ -123,14 +125,23 @@ class LanguageModel:
 
     def log_probabilities(self, units: np.ndarray, contexts: np.ndarray) -> np.ndarray:
         """Natural log-probability of each position's unit, normalised over all units."""
-        context, target, bias, scale = (p.astype(np.float32) for p in self.parts(self.weights))
-        out = np.empty(len(units))
-        for at in range(0, len(units), BATCH):
-            some = slice(at, at + BATCH)
-            logits = (context[contexts[some]] * scale).sum(1) @ target.T + bias
-            logits -= logits.max(1, keepdims=True)
-            own = logits[np.arange(len(logits)), units[some]].copy()
-            out[some] = own - np.log(np.exp(logits, out=logits).sum(1))
+        context, target, bias, scale = self.parts(self.weights)
+        outputs = np.column_stack([target, bias]).astype(np.float32)
+        seen = np.zeros((CONTEXT, UNITS, WIDTH + 1), np.float32)  # the last column is 1 once, for the bias
+        seen[:, :, :-1] = context * scale[:, None]
+        seen[0, :, -1] = 1
+        by_output, ones, out = np.ascontiguousarray(outputs.T), np.ones(UNITS, np.float32), np.empty(len(units))
+        room = np.empty((SCORED_AT_ONCE, UNITS), np.float32)
+        for at in range(0, len(units), SCORED_AT_ONCE):
+            some = slice(at, at + SCORED_AT_ONCE)
+            query = seen[0].take(contexts[some, 0], 0)
+            for k in range(1, CONTEXT):
+                query += seen[k].take(contexts[some, k], 0)
+            logits = np.matmul(query, by_output, out=room[: len(query)])
+            most = logits.max(1)
+            logits -= most[:, None]
+            own = (query * outputs.take(units[some], 0)).sum(1) - most
+            out[some] = own - np.log(np.exp(logits, out=logits) @ ones)
         return out
 
 
