@@ -30,6 +30,8 @@ COUNTS_HELD = 400_000
 PASSES, THINNING, NOISE, BATCH, RATE = 2, 16, 64, 4096, 0.05
 #: Positions normalised at once; their logits fit a core's cache.
 SCORED_AT_ONCE = 512
+#: Sums of exponentials up to this one stay within single precision.
+LARGEST_EXPONENT = 80
 END = 0
 TOKENS_COUNTED_AT_ONCE = 4_000_000
 
@@ -72,11 +74,11 @@ def word_counts(texts: DataFrame) -> DataFrame:
 
 @dataclass
 class LanguageModel:
-    """Counts of the frequent words, class totals and the network's weights."""
+    """Counts of the frequent words, the words with outputs of their own, class totals and the network's weights."""
 
     words: np.ndarray
     counts: np.ndarray
-    units: np.ndarray
+    top: np.ndarray
     tokens: int
     distinct: int
     class_sizes: np.ndarray
@@ -88,10 +90,9 @@ class LanguageModel:
         """classes: (class, tokens, words) of the whole corpus, the frequent words included."""
         top = np.argsort(-counts, kind="stable")
         top = top[words[top] != END][:WORDS]
-        units = np.zeros(len(words), np.int64)
-        units[top] = np.arange(1, len(top) + 1)
+        top = np.sort(top)  # in the order of the words
         rng = np.random.default_rng(0)
-        model = cls(words, counts, units, tokens, distinct, np.ones(CLASSES), np.full(UNITS, 1.0), rng.normal(0, 0.1, UNITS * (2 * WIDTH + 1) + CONTEXT * WIDTH))
+        model = cls(words, counts, words[top], tokens, distinct, np.ones(CLASSES), np.full(UNITS, 1.0), rng.normal(0, 0.1, UNITS * (2 * WIDTH + 1) + CONTEXT * WIDTH))
         for k, n, v in classes:
             model.class_sizes[k] += n + v
             model.share[1 + WORDS + k] += n
@@ -107,14 +108,20 @@ class LanguageModel:
         n = UNITS * WIDTH
         return w[:n].reshape(UNITS, WIDTH), w[n : 2 * n].reshape(UNITS, WIDTH), w[2 * n : 2 * n + UNITS], w[2 * n + UNITS :].reshape(CONTEXT, WIDTH)
 
-    def known(self, tokens: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's held count (-1: not held) and its output unit."""
+    def units(self, tokens: np.ndarray, classes: np.ndarray) -> np.ndarray:
+        """Each token's output unit: its own for the end and the most frequent words, else its class's."""
+        unit = 1 + WORDS + classes
+        if len(self.top):
+            at = np.minimum(np.searchsorted(self.top, tokens), len(self.top) - 1)
+            unit = np.where(self.top[at] == tokens, 1 + at, unit)
+        return np.where(tokens == END, 0, unit)
+
+    def held_counts(self, tokens: np.ndarray) -> np.ndarray:
+        """Each token's count, or -1 where it has to be looked up."""
         if not len(self.words):
-            return np.full(len(tokens), -1), np.where(tokens == END, 0, 1 + WORDS + classes)
+            return np.full(len(tokens), -1)
         at = np.minimum(np.searchsorted(self.words, tokens), len(self.words) - 1)
-        held = self.words[at] == tokens
-        unit = np.where(held, self.units[at], 0)
-        return np.where(held, self.counts[at], -1), np.where((unit == 0) & (tokens != END), 1 + WORDS + classes, unit)
+        return np.where(self.words[at] == tokens, self.counts[at], -1)
 
     @staticmethod
     def contexts(units: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -131,6 +138,7 @@ class LanguageModel:
         seen[:, :, :-1] = context * scale[:, None]
         seen[0, :, -1] = 1
         by_output, ones, out = np.ascontiguousarray(outputs.T), np.ones(UNITS, np.float32), np.empty(len(units))
+        longest = np.linalg.norm(outputs, axis=1).max()
         room = np.empty((SCORED_AT_ONCE, UNITS), np.float32)
         for at in range(0, len(units), SCORED_AT_ONCE):
             some = slice(at, at + SCORED_AT_ONCE)
@@ -138,9 +146,11 @@ class LanguageModel:
             for k in range(1, CONTEXT):
                 query += seen[k].take(contexts[some, k], 0)
             logits = np.matmul(query, by_output, out=room[: len(query)])
-            most = logits.max(1)
-            logits -= most[:, None]
-            own = (query * outputs.take(units[some], 0)).sum(1) - most
+            own = (query * outputs.take(units[some], 0)).sum(1)
+            if np.linalg.norm(query, axis=1).max() * longest > LARGEST_EXPONENT:
+                most = logits.max(1)
+                logits -= most[:, None]
+                own -= most
             out[some] = own - np.log(np.exp(logits, out=logits) @ ones)
         return out
 
@@ -195,7 +205,7 @@ def train_language_model(texts: DataFrame, counts: DataFrame) -> tuple[LanguageM
             weights, slopes, learned = model.weights.copy(), np.zeros_like(model.weights), 0
             for batch in batches:
                 for _, tokens, kinds, ends in _tokens(batch.column("text"), hasher):
-                    units = model.known(tokens, kinds)[1]
+                    units = model.units(tokens, kinds)
                     some = np.flatnonzero(rng.random(len(units)) < 1 / THINNING)
                     learn(model, weights, slopes, units[some], model.contexts(units, ends)[some], rng)
                     learned += len(some)
@@ -225,7 +235,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
         model, hasher = shared.value, WordHasher()
         for batch in batches:
             for first, tokens, kinds, ends in _tokens(batch.column("text"), hasher):
-                count, units = model.known(tokens, kinds)
+                count, units = model.held_counts(tokens), model.units(tokens, kinds)
                 starts = np.concatenate([[0], ends[:-1]])
                 seen = np.log10(np.maximum(count, 0) + 1.0)
                 base = np.add.reduceat(seen, starts) - np.diff(ends, prepend=0) * np.log10(model.tokens + model.distinct + 1)
