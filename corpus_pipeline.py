@@ -10,14 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.llm.common import Stage, table
 from riskframe.llm.language import keep_known_languages
-from riskframe.llm.packing import pack_corpus
+from riskframe.llm.packing import pack_texts
 from riskframe.llm.similarity import keep_one_of_each
+from riskframe.llm.tokens import tokenizer_file
 from riskframe.llm.toxicity import keep_civil
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pack the remaining documents into sequences of at most 4096 tokens."""
-    return pack_corpus(docs)
+    """Pack the remaining documents into sequences of at most 4096 tokens; each piece holds its token ids."""
+    return pack_texts(docs, tokenizer_file("word_bpe_49k.json"))
 
 
 STAGES = [

@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from riskframe.llm import fingerprints, language, packing, scoring, sharding, similarity, tokens, toxicity
 
 WORDS = [a + b for a in "bacodefigu" for b in "lamenor"]
@@ -129,3 +130,10 @@ def test_language_model_probabilities_are_normalised_and_base_is_exact(docs, non
         assert found.base_score[i] == pytest.approx(expected) and found.n_tokens[i] == found.n_known[i] == len(words[i])
     assert (found.score < 0).all() and (found.train_tokens == total).all()
     assert scoring.score_texts(none, none).count() == 0
+
+
+def test_pipeline_ends_with_token_ids(spark, docs):
+    direct = tokens.Encoder(tokens.tokenizer_file("word_bpe_49k.json")).tokenizer
+    found = corpus_pipeline.pack(spark, docs.filter("doc_id = 3"), "").toPandas().sort_values("start")
+    ids = np.frombuffer(b"".join(found.ids), np.uint32).tolist()
+    assert ids == [*direct.encode(rows()[3][1], add_special_tokens=False).ids, packing.END_ID]
