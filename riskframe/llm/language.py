@@ -192,8 +192,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     """Keep the documents whose language the model can tell.
 
     Learns from the given documents' own `lang`. Texts without a letter, and texts whose best language
-    is less likely than LEAST_SCORE, are dropped. All columns pass through unchanged.
+    is less likely than LEAST_SCORE, are dropped. Where no language could be learned, as from documents without
+    any `lang`, every text with a letter stays. All columns pass through unchanged.
     """
     model = train_language_model(docs.filter(fold("doc_id", FOLDS) != 0))
+    if not model.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
     found = language_of(model)(F.col("text"))
     return docs.filter((found["lang"] != UNKNOWN) & (found["score"] >= LEAST_SCORE))

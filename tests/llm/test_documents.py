@@ -137,3 +137,8 @@ def test_pipeline_ends_with_token_ids(spark, docs):
     found = corpus_pipeline.pack(spark, docs.filter("doc_id = 3"), "").toPandas().sort_values("start")
     ids = np.frombuffer(b"".join(found.ids), np.uint32).tolist()
     assert ids == [*direct.encode(rows()[3][1], add_special_tokens=False).ids, packing.END_ID]
+
+
+def test_unlabelled_documents_with_letters_stay(spark):
+    texts = spark.createDataFrame([(i, t, None) for i, t in enumerate(["abc", "été", "12 !?", "", None] * 4)], "doc_id long, text string, lang string")
+    assert [r["text"] for r in language.keep_known_languages(spark, texts, "").orderBy("doc_id").collect()] == ["abc", "été"] * 4
