@@ -52,7 +52,7 @@ def nearest_lattice_points(x: np.ndarray) -> np.ndarray:
 
 
 def lattice_cells(unit: np.ndarray, tables: int = TABLES, cells: int = CELLS, scale: float = SCALE) -> np.ndarray:
-    """Cell numbers (vector, table, cell) of unit vectors, their own cell first."""
+    """Cell numbers (vector, table, cell) of unit vectors, their own cell first. Vectors of other lengths have other cells."""
     out = np.zeros((len(unit), tables, cells), np.uint64)
     for t in range(tables):
         draw = np.random.default_rng([t, unit.shape[1]])
@@ -60,7 +60,7 @@ def lattice_cells(unit: np.ndarray, tables: int = TABLES, cells: int = CELLS, sc
         own = nearest_lattice_points(x)
         nearest = np.argsort(-((x - own) @ STEPS.T), axis=1, kind="stable")[:, : cells - 1]
         points = np.concatenate([own[:, None], own[:, None] + STEPS[nearest]], axis=1)
-        code = np.full(points.shape[:2], t + 1, np.uint64)
+        code = mixed(np.full(points.shape[:2], (unit.shape[1] << 8) + t + 1, np.uint64))
         for k in range(8):
             code = mixed(code * np.uint64(31) + (2 * points[:, :, k]).astype(np.int64).view(np.uint64))
         out[:, t] = code

@@ -2,6 +2,7 @@
 
 import math
 
+import numpy as np
 import pytest
 
 from riskframe.llm import archives, embeddings
@@ -32,10 +33,17 @@ def test_embedding_links(spark):
     assert embeddings.near_embeddings(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
 
 
+def test_vectors_of_different_lengths_are_never_alike(spark):
+    # made up: pairs of equal direction in each of three lengths, all of one label
+    rng = np.random.default_rng(3)
+    vectors = [(2 * i + k, (x * (1 + k)).tolist(), 1) for i, x in enumerate(rng.standard_normal(2 + i % 3) for i in range(60)) for k in range(2)]
+    found = {r["vec_id"]: r["n_links"] for r in embeddings.near_embeddings(spark.createDataFrame(vectors, "vec_id long, embedding array<double>, label int")).collect()}
+    unit = [np.array(v) / np.linalg.norm(v) for _, v, _ in vectors]
+    assert found == {i: sum(len(x) == len(y) and x @ y >= embeddings.COSINE for y in unit) - 1 for i, x in enumerate(unit)}
+
+
 @pytest.mark.parametrize("point", [[0.1] * 8, [0.6] * 8, [1.2, 0.9] + [0.0] * 6])
 def test_lattice_points_are_nearest(point):
-    import numpy as np
-
     x = np.array([point])
     own = embeddings.nearest_lattice_points(x)
     others = own + embeddings.STEPS
