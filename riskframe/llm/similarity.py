@@ -217,9 +217,13 @@ def join_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str, width: int = 5, percent: int = 80) -> DataFrame:
-    """Keep one document of each group of near copies, that with the least doc_id.
+    """Keep one row of each group of near copies: that with the least doc_id, of several such rows the first.
 
-    Near copies share at least four fifths of their five-word shingles. Documents without text stay. All columns pass through.
+    Near copies share at least four fifths of their five-word shingles. Rows count each for itself, so doc_id may
+    repeat or be null; a null one comes last. Documents without text stay. All columns pass through.
     """
-    found = similar_documents(docs, width, percent)
-    return docs.join(found.filter("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    rows = Stage(spark, "near_copies").write(docs.withColumn("_row", F.monotonically_increasing_id()), keep=True)
+    found = similar_documents(rows.select(F.col("_row").alias("doc_id"), "text"), width, percent)
+    placed = rows.select("_row", "doc_id").join(found.select(F.col("doc_id").alias("_row"), "component_id"), "_row")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"]
+    return rows.join(placed.groupBy("component_id").agg(first.alias("_row")), "_row", "left_semi").select(*docs.columns)

@@ -142,3 +142,11 @@ def test_pipeline_ends_with_token_ids(spark, docs):
 def test_unlabelled_documents_with_letters_stay(spark):
     texts = spark.createDataFrame([(i, t, None) for i, t in enumerate(["abc", "été", "12 !?", "", None] * 4)], "doc_id long, text string, lang string")
     assert [r["text"] for r in language.keep_known_languages(spark, texts, "").orderBy("doc_id").collect()] == ["abc", "été"] * 4
+
+
+def test_one_row_of_each_group_of_copies_stays(spark):
+    # made up: a row delivered twice, copies without a doc_id, and a doc_id that two different texts share
+    a, b, c, d = (" ".join(WORDS[k : k + 9]) for k in (0, 9, 18, 27))
+    given = [(1, a), (1, a), (None, b), (None, b), (2, c), (5, c), (5, d), (7, None), (7, None)]
+    found = similarity.keep_one_of_each(spark, spark.createDataFrame(given, "doc_id long, text string"), "").collect()
+    assert sorted(map(tuple, found), key=str) == sorted([(1, a), (None, b), (2, c), (5, d), (7, None), (7, None)], key=str)
