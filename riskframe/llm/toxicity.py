@@ -16,6 +16,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,6 +57,15 @@ BIAS = -3.0
 
 _WORD_ENDS = np.array([not (chr(b).isalpha() and b < 128 or b >= 128) for b in range(256)])
 _CLAUSE_ENDS = np.isin(np.arange(256), list(b".;!?\n"))
+#: Signs beyond ASCII that end a clause, and all others that are not letters.
+_WIDE_CLAUSE_ENDS = "[\u2026\u203c\u2047-\u2049\u2028\u2029\u0085\u037e\u061b\u061f\u06d4\u0964\u0965\u3002\uff01\uff0e\uff1b\uff1f\uff61]"
+_WIDE_SIGNS = r"[^\p{L}\x00-\x7f]+"
+
+
+def plain_signs(texts: pa.Array) -> pa.Array:
+    """Lower-case texts in which every sign beyond ASCII that is not a letter is a full stop or a space."""
+    lower = pc.utf8_lower(texts.cast(pa.large_string()))
+    return pc.replace_substring_regex(pc.replace_substring_regex(lower, _WIDE_CLAUSE_ENDS, "."), _WIDE_SIGNS, " ")
 
 
 @dataclass
@@ -129,7 +139,7 @@ class ToxicityModel:
         out[:, -1] = 1
         column = {name: k for k, name in enumerate(READINGS)}
         hasher = WordHasher(_WORD_ENDS)
-        for first, _, data, ends in text_blocks(texts):
+        for first, _, data, ends in text_blocks(plain_signs(texts)):
             words, starts, stops = hasher.spans(data, ends)
             if not len(words):
                 continue

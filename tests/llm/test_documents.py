@@ -150,3 +150,14 @@ def test_one_row_of_each_group_of_copies_stays(spark):
     given = [(1, a), (1, a), (None, b), (None, b), (2, c), (5, c), (5, d), (7, None), (7, None)]
     found = similarity.keep_one_of_each(spark, spark.createDataFrame(given, "doc_id long, text string"), "").collect()
     assert sorted(map(tuple, found), key=str) == sorted([(1, a), (None, b), (2, c), (5, d), (7, None), (7, None)], key=str)
+
+
+def test_insults_beside_typographic_signs_and_in_capitals():
+    import pyarrow as pa
+
+    # made up: insults after curly quotes, before an ellipsis, between no-break spaces, and with accented or Cyrillic capitals
+    model = toxicity.ToxicityModel({**{w: (s, 1.0) for s, words in toxicity.LEXICON.items() for w in words.split()}, "дурак": ("insult", 1.0)})
+    pairs = [("you \u201cidiot\u201d", 'you "idiot"'), ("you idiot\u2026 fine", "you idiot. fine"), ("you\u00a0idiot\u00a0there", "you idiot there"),
+             ("t\u00fa IMB\u00c9CIL", "t\u00fa imb\u00e9cil"), ("you \u0414\u0423\u0420\u0410\u041a", "you \u0434\u0443\u0440\u0430\u043a"), ("not\u2026 idiot", "not. idiot")]
+    odd, plain = (model.readings(pa.array(side)) for side in zip(*pairs, strict=True))
+    assert (odd == plain).all() and (plain[:, :-1].sum(1) > 0).all()
