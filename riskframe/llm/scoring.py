@@ -1,33 +1,44 @@
 """Scores texts with a log-bilinear neural language model trained with noise-contrastive estimation.
 
-The model predicts a word from the vectors of the words before it. Its vocabulary has the most frequent
-words and, for all others, classes by word ending; a word of a class then takes its share of the class
-by its count in the corpus. Word counts cover every training text. The network is trained by all tasks at
-once: each learns on positions drawn from all of its texts, and the weights are averaged after each pass.
+The model predicts a word from the vectors of the words before it, in two choices. The network chooses
+among the most frequent words and, for all others, classes by word ending. Within a class, a tree of
+decisions chooses the word, and each word adds weights of its own to it. So the vocabulary is that of the
+corpus, and all probabilities after one context sum to 1, with the share kept for unseen words.
+
+All tasks train the network at once, each on every position of its texts, and the weights are averaged
+after each pass. The trees are fitted where the positions of a group of words meet, so no task holds the
+whole vocabulary. Words before a position have vectors of their own if they are frequent, in a number
+that grows with the square root of the vocabulary; the others share those of their classes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.llm.common import Stage, fold, table
+from riskframe.llm.word_trees import row_sums, word_log_probabilities
 from riskframe.llm.words import WordHasher, text_blocks
 
 FOLDS, HELD_OUT = 7, 2
-#: Outputs of the network: the end of a text, the most frequent words, and classes of other words.
+#: Outputs of the network: the end of a text, at least so many of the most frequent words, and classes of other words.
 WORDS, CLASSES = 255, 256
-UNITS = 1 + WORDS + CLASSES
+#: Words with context vectors of their own, per square root of the number of different words.
+KNOWN_PER_ROOT = 8
+#: Training positions of a group of words that meet in one task; a more frequent word has an output of its own.
+GROUP_TOKENS = 250_000
 CONTEXT, WIDTH = 4, 24
 #: Word counts that every task holds; rarer words are looked up by a join.
 COUNTS_HELD = 400_000
-#: Of a task's positions, one in THINNING is learned in each pass.
-PASSES, THINNING, NOISE, BATCH, RATE = 2, 16, 64, 4096, 0.05
+PASSES, NOISE, BATCH, RATE = 2, 64, 4096, 0.05
+WEIGHTS_AVERAGED_AT_ONCE = 20_000
 #: Positions normalised at once; their logits fit a core's cache.
 SCORED_AT_ONCE = 512
 #: Sums of exponentials up to this one stay within single precision.
@@ -74,11 +85,12 @@ def word_counts(texts: DataFrame) -> DataFrame:
 
 @dataclass
 class LanguageModel:
-    """Counts of the frequent words, the words with outputs of their own, class totals and the network's weights."""
+    """Counts of the frequent words, the words with outputs or context vectors of their own, class totals and the weights."""
 
     words: np.ndarray
     counts: np.ndarray
     top: np.ndarray
+    known: np.ndarray
     tokens: int
     distinct: int
     class_sizes: np.ndarray
@@ -86,35 +98,37 @@ class LanguageModel:
     weights: np.ndarray
 
     @classmethod
-    def start(cls, words: np.ndarray, counts: np.ndarray, tokens: int, distinct: int, classes: list) -> LanguageModel:
-        """classes: (class, tokens, words) of the whole corpus, the frequent words included."""
-        top = np.argsort(-counts, kind="stable")
-        top = top[words[top] != END][:WORDS]
-        top = np.sort(top)  # in the order of the words
-        rng = np.random.default_rng(0)
-        model = cls(words, counts, words[top], tokens, distinct, np.ones(CLASSES), np.full(UNITS, 1.0), rng.normal(0, 0.1, UNITS * (2 * WIDTH + 1) + CONTEXT * WIDTH))
+    def start(cls, words: np.ndarray, counts: np.ndarray, kinds: np.ndarray, tokens: int, distinct: int, classes: list) -> LanguageModel:
+        """kinds: the words' classes; classes: (class, tokens, words) of the whole corpus, the frequent words included."""
+        order = np.argsort(-counts, kind="stable")
+        order = order[words[order] != END]
+        top = np.sort(order[: max(WORDS, int((counts[order] > GROUP_TOKENS).sum()))])  # in the order of the words
+        known = np.sort(order[: max(WORDS, int(KNOWN_PER_ROOT * distinct**0.5))])
+        sizes = np.ones(CLASSES)
         for k, n, v in classes:
-            model.class_sizes[k] += n + v
-            model.share[1 + WORDS + k] += n
-        model.share[1 : len(top) + 1] += counts[top]
-        model.share[0] += counts[words == END].sum()
-        model.share /= model.share.sum()
-        model.parts(model.weights)[2][:] = np.log(model.share)
+            sizes[k] += n + v
+        share = np.concatenate([[1.0 + counts[words == END].sum()], 1.0 + counts[top], sizes])
+        share /= share.sum()
+        n_context, n_output = 1 + len(known) + CLASSES, len(share)
+        weights = np.random.default_rng(0).normal(0, 0.1, n_context * WIDTH + n_output * (WIDTH + 1) + CONTEXT * WIDTH).astype(np.float32)
+        model = cls(words, counts, words[top], words[known], tokens, distinct, sizes, share, weights)
+        model.parts(weights)[1][:, -1] = np.log(share)
         return model
 
+    def parts(self, w: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Context vectors, output vectors with their biases, and the positions' scales, as views of the weights."""
+        a = (1 + len(self.known) + CLASSES) * WIDTH
+        b = a + len(self.share) * (WIDTH + 1)
+        return w[:a].reshape(-1, WIDTH), w[a:b].reshape(-1, WIDTH + 1), w[b:].reshape(CONTEXT, WIDTH)
+
     @staticmethod
-    def parts(w: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Context vectors, target vectors, biases and the positions' scales, as views of the weights."""
-        n = UNITS * WIDTH
-        return w[:n].reshape(UNITS, WIDTH), w[n : 2 * n].reshape(UNITS, WIDTH), w[2 * n : 2 * n + UNITS], w[2 * n + UNITS :].reshape(CONTEXT, WIDTH)
-
-    def units(self, tokens: np.ndarray, classes: np.ndarray) -> np.ndarray:
-        """Each token's output unit: its own for the end and the most frequent words, else its class's."""
-        unit = 1 + WORDS + classes
-        if len(self.top):
-            at = np.minimum(np.searchsorted(self.top, tokens), len(self.top) - 1)
-            unit = np.where(self.top[at] == tokens, 1 + at, unit)
-        return np.where(tokens == END, 0, unit)
+    def numbers(own: np.ndarray, tokens: np.ndarray, classes: np.ndarray) -> np.ndarray:
+        """Each token's number: 0 for the end, then the words in `own`, then the classes of all others."""
+        number = 1 + len(own) + classes
+        if len(own):
+            at = np.minimum(np.searchsorted(own, tokens), len(own) - 1)
+            number = np.where(own[at] == tokens, 1 + at, number)
+        return np.where(tokens == END, 0, number)
 
     def held_counts(self, tokens: np.ndarray) -> np.ndarray:
         """Each token's count, or -1 where it has to be looked up."""
@@ -123,28 +137,41 @@ class LanguageModel:
         at = np.minimum(np.searchsorted(self.words, tokens), len(self.words) - 1)
         return np.where(self.words[at] == tokens, self.counts[at], -1)
 
-    @staticmethod
-    def contexts(units: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """The units before each position; what lies before its text counts as an end."""
-        place = np.arange(len(units)) - np.repeat(np.concatenate([[0], ends[:-1]]), np.diff(ends, prepend=0))
+    def contexts(self, tokens: np.ndarray, classes: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The numbers of the words before each position; what lies before its text counts as an end."""
+        numbers = self.numbers(self.known, tokens, classes)
+        place = np.arange(len(tokens)) - np.repeat(np.concatenate([[0], ends[:-1]]), np.diff(ends, prepend=0))
         steps = np.arange(1, CONTEXT + 1)
-        return np.where(place[:, None] >= steps, units[np.maximum(np.arange(len(units))[:, None] - steps, 0)], 0)
+        return np.where(place[:, None] >= steps, numbers[np.maximum(np.arange(len(tokens))[:, None] - steps, 0)], 0)
+
+    @property
+    def context_type(self) -> type:
+        return np.uint16 if 1 + len(self.known) + CLASSES <= 1 << 16 else np.uint32
+
+    @cached_property
+    def scaled(self) -> np.ndarray:
+        """For each place before a position, the scaled context vectors; the last column is 1 once, for the bias."""
+        context, _, scale = self.parts(self.weights)
+        out = np.zeros((CONTEXT, len(context), WIDTH + 1), np.float32)
+        out[:, :, :-1] = context * scale[:, None]
+        out[0, :, -1] = 1
+        return out
+
+    def queries(self, contexts: np.ndarray) -> np.ndarray:
+        query = self.scaled[0].take(contexts[:, 0], 0)
+        for k in range(1, CONTEXT):
+            query += self.scaled[k].take(contexts[:, k], 0)
+        return query
 
     def log_probabilities(self, units: np.ndarray, contexts: np.ndarray) -> np.ndarray:
         """Natural log-probability of each position's unit, normalised over all units."""
-        context, target, bias, scale = self.parts(self.weights)
-        outputs = np.column_stack([target, bias]).astype(np.float32)
-        seen = np.zeros((CONTEXT, UNITS, WIDTH + 1), np.float32)  # the last column is 1 once, for the bias
-        seen[:, :, :-1] = context * scale[:, None]
-        seen[0, :, -1] = 1
-        by_output, ones, out = np.ascontiguousarray(outputs.T), np.ones(UNITS, np.float32), np.empty(len(units))
+        outputs = self.parts(self.weights)[1]
+        by_output, ones, out = np.ascontiguousarray(outputs.T), np.ones(len(outputs), np.float32), np.empty(len(units))
         longest = np.linalg.norm(outputs, axis=1).max()
-        room = np.empty((SCORED_AT_ONCE, UNITS), np.float32)
+        room = np.empty((SCORED_AT_ONCE, len(outputs)), np.float32)
         for at in range(0, len(units), SCORED_AT_ONCE):
             some = slice(at, at + SCORED_AT_ONCE)
-            query = seen[0].take(contexts[some, 0], 0)
-            for k in range(1, CONTEXT):
-                query += seen[k].take(contexts[some, k], 0)
+            query = self.queries(contexts[some])
             logits = np.matmul(query, by_output, out=room[: len(query)])
             own = (query * outputs.take(units[some], 0)).sum(1)
             if np.linalg.norm(query, axis=1).max() * longest > LARGEST_EXPONENT:
@@ -155,34 +182,39 @@ class LanguageModel:
         return out
 
 
+def _step(weights: np.ndarray, slopes: np.ndarray, rows: np.ndarray, gradients: np.ndarray) -> None:
+    """Move the rows of weights that have gradients, each number by its own rate."""
+    met = np.zeros(len(weights), bool)
+    met[rows] = True
+    at = np.flatnonzero(met)
+    slot = np.empty(len(weights), np.int64)
+    slot[at] = np.arange(len(at))
+    step = (row_sums(slot[rows], len(at), gradients) / BATCH**0.5).astype(np.float32)
+    slopes[at] += step * step
+    weights[at] -= RATE * step / np.sqrt(slopes[at] + 1e-6)
+
+
 def learn(model: LanguageModel, weights: np.ndarray, slopes: np.ndarray, units: np.ndarray, contexts: np.ndarray, rng: np.random.Generator) -> None:
     """Noise-contrastive steps in place: tell each position's unit from units drawn by their share."""
-    context, target, bias, scale = model.parts(weights)
-    log_noise = np.log(NOISE * model.share)
+    (context, output, scale), (s_context, s_output, s_scale) = model.parts(weights), model.parts(slopes)
+    log_noise, upto = np.log(NOISE * model.share).astype(np.float32), np.cumsum(model.share)
     for at in range(0, len(units), BATCH):
         u, c = units[at : at + BATCH], contexts[at : at + BATCH]
-        noise = rng.choice(UNITS, NOISE, p=model.share)
+        noise = np.minimum(np.searchsorted(upto, rng.random(NOISE)), len(upto) - 1)
         seen = context[c]
-        q = (seen * scale).sum(1)
-        true = 1 / (1 + np.exp(-np.clip((q * target[u]).sum(1) + bias[u] - log_noise[u], -30, 30))) - 1
-        false = 1 / (1 + np.exp(-np.clip(q @ target[noise].T + bias[noise] - log_noise[noise], -30, 30)))
-        step = np.zeros_like(weights)
-        g_context, g_target, g_bias, g_scale = model.parts(step)
-        np.add.at(g_target, u, true[:, None] * q)
-        np.add.at(g_target, noise, false.T @ q)
-        np.add.at(g_bias, u, true)
-        np.add.at(g_bias, noise, false.sum(0))
-        g_q = true[:, None] * target[u] + false @ target[noise]
-        for k in range(CONTEXT):
-            np.add.at(g_context, c[:, k], g_q * scale[k])
-            g_scale[k] = (g_q * seen[:, k]).sum(0)
-        step /= len(u) ** 0.5
-        slopes += step * step
-        weights -= RATE * step / np.sqrt(slopes + 1e-6)
+        q = np.ones((len(u), WIDTH + 1), np.float32)
+        q[:, :-1] = np.einsum("ikj,kj->ij", seen, scale)
+        true = 1 / (1 + np.exp(-np.clip(np.einsum("ij,ij->i", q, output[u]) - log_noise[u], -30, 30))) - 1
+        false = 1 / (1 + np.exp(-np.clip(q @ output[noise].T - log_noise[noise], -30, 30)))
+        g_q = (true[:, None] * output[u] + false @ output[noise])[:, :-1]
+        g_scale = np.einsum("ij,ikj->kj", g_q, seen)
+        _step(output, s_output, np.concatenate([u, noise]), np.concatenate([true[:, None] * q, false.T @ q]))
+        _step(context, s_context, c.ravel(), (g_q[:, None] * scale).reshape(-1, WIDTH))
+        _step(scale, s_scale, np.arange(CONTEXT), g_scale)
 
 
 def train_language_model(texts: DataFrame, counts: DataFrame) -> tuple[LanguageModel, int]:
-    """Fit the model to all texts. Returns it and the level up to which counts have to be looked up."""
+    """Fit the network to all positions of all texts. Returns the model and the level up to which counts have to be looked up."""
     level = F.floor(4 * F.log2("n")).cast("int")
     levels = counts.groupBy(level.alias("level")).agg(F.count("*").alias("words")).orderBy(F.desc("level")).collect()
     least, held = 1 << 30, 0
@@ -191,12 +223,12 @@ def train_language_model(texts: DataFrame, counts: DataFrame) -> tuple[LanguageM
         if held > COUNTS_HELD:
             break
         least = row["level"]
-    frequent = counts.filter((level >= least) | (F.col("word") == END)).select("word", "n").toArrow()
-    words, n = frequent["word"].to_numpy().view(np.uint64), frequent["n"].to_numpy()
+    frequent = counts.filter((level >= least) | (F.col("word") == END)).select("word", "n", "class").toArrow()
+    words, n, kinds = frequent["word"].to_numpy().view(np.uint64), frequent["n"].to_numpy(), frequent["class"].to_numpy()
     order = np.argsort(words)
     totals = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     classes = [tuple(r) for r in counts.filter(F.col("word") != END).groupBy("class").agg(F.sum("n"), F.count("*")).collect()]
-    model = LanguageModel.start(words[order], n[order], totals[0], totals[1], classes)
+    model = LanguageModel.start(words[order], n[order], kinds[order], totals[0], totals[1], classes)
     for turn in range(PASSES):
         shared = texts.sparkSession.sparkContext.broadcast(model)
 
@@ -205,66 +237,124 @@ def train_language_model(texts: DataFrame, counts: DataFrame) -> tuple[LanguageM
             weights, slopes, learned = model.weights.copy(), np.zeros_like(model.weights), 0
             for batch in batches:
                 for _, tokens, kinds, ends in _tokens(batch.column("text"), hasher):
-                    units = model.units(tokens, kinds)
-                    some = np.flatnonzero(rng.random(len(units)) < 1 / THINNING)
-                    learn(model, weights, slopes, units[some], model.contexts(units, ends)[some], rng)
-                    learned += len(some)
-            yield pa.RecordBatch.from_arrays([pa.array([learned], pa.int64()), pa.array([(weights * learned).tolist()], pa.list_(pa.float64()))], ["learned", "weights"])
-
-        found = texts.select("text").mapInArrow(run, "learned long, weights array<double>").filter("learned > 0")
-        rows = found.select("learned", F.posexplode("weights").alias("at", "weight")).groupBy("at").agg((F.sum("weight") / F.sum("learned")).alias("weight")).collect()
-        for row in rows:
-            model.weights[row["at"]] = row["weight"]
+                    mixed = rng.permutation(len(tokens))
+                    learn(model, weights, slopes, model.numbers(model.top, tokens, kinds)[mixed], model.contexts(tokens, kinds, ends)[mixed], rng)
+                    learned += len(tokens)
+            if learned:
+                cuts = range(0, len(weights), WEIGHTS_AVERAGED_AT_ONCE)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(cuts, pa.int64()), pa.array([learned] * len(cuts), pa.int64()), pa.array([weights[k : k + WEIGHTS_AVERAGED_AT_ONCE].tobytes() for k in cuts], pa.binary())],
+                    ["at", "learned", "weights"])
+
+        def average(part: pa.Table) -> pa.Table:
+            learned = part["learned"].to_numpy().astype(float)
+            total = sum(n * np.frombuffer(w.as_buffer(), np.float32) for n, w in zip(learned, part["weights"], strict=True))
+            return pa.table({"at": part["at"][:1], "weights": pa.array([(total / learned.sum()).astype(np.float32).tobytes()], pa.binary())})
+
+        found = texts.select("text").mapInArrow(run, "at long, learned long, weights binary").groupBy("at").applyInArrow(average, "at long, weights binary")
+        for row in found.collect():
+            part = np.frombuffer(row["weights"], np.float32)
+            model.weights[row["at"] : row["at"] + len(part)] = part
     return model, least
 
 
-def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
-    """Score whole texts with a model of the training texts.
-
-    docs has doc_id and text; a null text is empty and has only its end. Returns doc_id, n_tokens, n_known
-    (tokens that the training texts hold), train_tokens, base_score (log10 by smoothed word counts) and
-    score (log10 by the model). Repeated rows are scored each for itself. Without training texts
-    every word is unknown.
-    """
-    stage = Stage(docs.sparkSession, "scoring")
-    counts = stage.write(word_counts(training), keep=True)
-    model, least = train_language_model(training, counts)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+def _dealt(model: LanguageModel, tokens: np.ndarray, kinds: np.ndarray, contexts: np.ndarray, texts: np.ndarray) -> Iterator[tuple[int, int, bytes]]:
+    """Positions by class and group of words: the group, how many there are, and their words, contexts and texts."""
+    groups = np.ceil(model.class_sizes / GROUP_TOKENS).astype(np.int64)
+    part = kinds + CLASSES * ((tokens >> np.uint64(20)).astype(np.int64) % groups[kinds])
+    order = np.argsort(part, kind="stable")
+    part, tokens, texts = part[order], tokens[order], texts[order].astype(np.uint32)
+    contexts = contexts[order].astype(model.context_type)
+    cuts = [*np.flatnonzero(np.diff(part, prepend=-1)).tolist(), len(part)]
+    for a, b in zip(cuts, cuts[1:], strict=False):
+        raw = tokens[a:b].tobytes() + contexts[a:b].T.tobytes() + texts[a:b].tobytes()
+        yield int(part[a]), b - a, pa.Codec("zstd").compress(raw, asbytes=True)
+
+
+def _group_scores(model: LanguageModel, part: pa.Table) -> pa.Table:
+    """(row, score) of one group of words: the log10-probabilities of its words within their class, summed by text."""
+    words, contexts, rows = [np.zeros(0, np.uint64)], [np.zeros((0, CONTEXT), np.int64)], [np.zeros(0, np.int64)]
+    kind = np.dtype(model.context_type)
+    for first, n, data in zip(*(part[c].to_pylist() for c in ("row", "n", "data")), strict=True):
+        raw = pa.Codec("zstd").decompress(data, n * (12 + CONTEXT * kind.itemsize), asbytes=True)
+        words.append(np.frombuffer(raw, np.uint64, n))
+        contexts.append(np.frombuffer(raw, kind, n * CONTEXT, 8 * n).reshape(CONTEXT, n).T)
+        rows.append(4 * first + np.frombuffer(raw, np.uint32, n, n * (8 + CONTEXT * kind.itemsize)).astype(np.int64))
+    words, contexts, rows = map(np.concatenate, (words, contexts, rows))
+    query, learned, scored = model.queries(contexts)[:, :-1], rows & 1 > 0, rows & 2 > 0
+    found, distinct = word_log_probabilities(words[learned], query[learned], words[scored], query[scored])
+    size = model.class_sizes[part["part"][0].as_py() % CLASSES]
+    found = np.where(np.isnan(found), 0, found + np.log(max(learned.sum() + distinct, 1))) - np.log(size)
+    texts, at = np.unique(rows[scored] >> 2, return_inverse=True)
+    return pa.table({"row": texts, "score": np.bincount(at, found, len(texts)) / np.log(10)})
+
+
+def score_with(model: LanguageModel, least: int, counts: DataFrame, texts: DataFrame, stage: Stage) -> DataFrame:
+    """Scores of the rows of texts (doc_id, text, learned, scored) that are `scored`; the `learned` ones teach the choice within classes."""
+    shared = texts.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, hasher = shared.value, WordHasher()
+        model, hasher, row = shared.value, WordHasher(), TaskContext.get().partitionId() << 36
         for batch in batches:
+            flags = batch.column("learned").to_numpy(False) + 2 * batch.column("scored").to_numpy(False).astype(np.int64)
             for first, tokens, kinds, ends in _tokens(batch.column("text"), hasher):
-                count, units = model.held_counts(tokens), model.units(tokens, kinds)
-                starts = np.concatenate([[0], ends[:-1]])
-                seen = np.log10(np.maximum(count, 0) + 1.0)
-                base = np.add.reduceat(seen, starts) - np.diff(ends, prepend=0) * np.log10(model.tokens + model.distinct + 1)
-                score = model.log_probabilities(units, model.contexts(units, ends)) / np.log(10)
-                within = units > WORDS
-                score[within] += seen[within] - np.log10(model.class_sizes[units[within] - WORDS - 1])
+                count, units, contexts = model.held_counts(tokens), model.numbers(model.top, tokens, kinds), model.contexts(tokens, kinds, ends)
+                starts, lengths = np.concatenate([[0], ends[:-1]]), np.diff(ends, prepend=0)
+                here = flags[first : first + len(ends)]
+                base = np.add.reduceat(np.log10(np.maximum(count, 0) + 1.0), starts) - lengths * np.log10(model.tokens + model.distinct + 1)
+                asked, score = np.repeat(here > 1, lengths), np.zeros(len(tokens))
+                score[asked] = model.log_probabilities(units[asked], contexts[asked]) / np.log(10)
                 rare = np.flatnonzero(count < 0)
                 cuts = np.searchsorted(rare, np.append(starts, ends[-1])).astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(first, len(ends)), pa.array(np.diff(ends, prepend=0)), pa.array(np.add.reduceat((count > 0).astype(np.int64), starts)),
-                     pa.array(base), pa.array(np.add.reduceat(score, starts)), pa.ListArray.from_arrays(pa.array(cuts), pa.array(tokens[rare].view(np.int64)))],
-                    ["doc_id", "n_tokens", "n_known", "base_score", "score", "rare"])
-
-    scored = stage.write(
-        docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, n_tokens long, n_known long, base_score double, score double, rare array<long>")
-        .withColumn("row_id", F.monotonically_increasing_id()), keep=True)
+                within = np.flatnonzero(units > len(model.top))
+                parts = list(_dealt(model, tokens[within], kinds[within], contexts[within], np.repeat(4 * np.arange(len(ends)) + here, lengths)[within]))
+                documents = pa.table({
+                    "row": row + np.arange(len(ends)), "doc_id": batch.column("doc_id").slice(first, len(ends)), "scored": here > 1, "n_tokens": lengths,
+                    "n_known": np.add.reduceat((count > 0).astype(np.int64), starts), "base_score": base, "score": np.add.reduceat(score, starts),
+                    "rare": pa.ListArray.from_arrays(pa.array(cuts), pa.array(tokens[rare].view(np.int64)))})
+                dealt = pa.table({"row": pa.array([row] * len(parts), pa.int64()), **{c: pa.array([p[k] for p in parts], t) for k, (c, t) in enumerate((("part", pa.int64()), ("n", pa.int64()), ("data", pa.binary())))}})
+                for found in (documents, dealt):
+                    yield from pa.concat_tables([schema.empty_table(), found], promote_options="default").select(schema.names).to_batches()
+                row += len(ends)
+
+    schema = pa.schema([("row", pa.int64()), ("doc_id", pa.int64()), ("scored", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base_score", pa.float64()),
+                        ("score", pa.float64()), ("rare", pa.list_(pa.int64())), ("part", pa.int64()), ("n", pa.int64()), ("data", pa.binary())])
+    found = stage.write(texts.select(F.col("doc_id").cast("long"), "text", "learned", "scored").mapInArrow(
+        run, "row long, doc_id long, scored boolean, n_tokens long, n_known long, base_score double, score double, rare array<long>, part long, n long, data binary"), keep=True)
+    scored = found.filter("scored").drop("part", "n", "data")
+    chosen = (
+        found.filter("part is not null").select("part", "row", "n", "data").groupBy("part").applyInArrow(lambda part: _group_scores(shared.value, part), "row long, score double")
+        .groupBy("row").agg(F.sum("score").alias("within")))
     uncommon = counts.filter(F.floor(4 * F.log2("n")) < least).select("word", "n")
-    found = (
-        scored.select("row_id", F.explode("rare").alias("word")).groupBy("row_id", "word").count().join(uncommon, "word")
-        .groupBy("row_id").agg(F.sum("count").alias("more"), F.sum(F.col("count") * F.log10(F.col("n") + 1)).alias("gain")))
-    gain = F.coalesce("gain", F.lit(0.0))
-    return scored.join(found, "row_id", "left").select(
+    looked_up = (
+        scored.select("row", F.explode("rare").alias("word")).groupBy("row", "word").count().join(uncommon, "word")
+        .groupBy("row").agg(F.sum("count").alias("more"), F.sum(F.col("count") * F.log10(F.col("n") + 1)).alias("gain")))
+    return scored.join(looked_up, "row", "left").join(chosen, "row", "left").select(
         "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("more", F.lit(0))).alias("n_known"), F.lit(int(model.tokens)).cast("long").alias("train_tokens"),
-        (F.col("base_score") + gain).alias("base_score"), (F.col("score") + gain).alias("score"))
+        (F.col("base_score") + F.coalesce("gain", F.lit(0.0))).alias("base_score"), (F.col("score") + F.coalesce("within", F.lit(0.0))).alias("score"))
+
+
+def _scored(texts: DataFrame) -> DataFrame:
+    stage, training = Stage(texts.sparkSession, "scoring"), texts.filter("learned")
+    counts = stage.write(word_counts(training), keep=True)
+    return score_with(*train_language_model(training, counts), counts, texts, stage)
+
+
+def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
+    """Score whole texts with a model of the training texts.
+
+    docs has doc_id and text; a null text is empty and has only its end. Returns doc_id, n_tokens, n_known
+    (tokens that the training texts hold), train_tokens, base_score (log10 by smoothed word counts) and
+    score (log10 by the model). Repeated rows are scored each for itself. Without training texts
+    every word is unknown.
+    """
+    return _scored(docs.select("doc_id", "text", F.lit(False).alias("learned"), F.lit(True).alias("scored")).unionByName(
+        training.select(F.lit(None).cast("long").alias("doc_id"), "text", F.lit(True).alias("learned"), F.lit(False).alias("scored"))))
 
 
 def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with a model of six folds in seven; held_out marks the seventh."""
-    docs = table(spark, data_dir, "documents")
-    rest = (fold("doc_id", FOLDS) == HELD_OUT).alias("held_out")
-    return score_texts(docs, docs.filter(fold("doc_id", FOLDS) != HELD_OUT)).select(
-        "doc_id", rest, "n_tokens", "n_known", "train_tokens", "base_score", "score")
+    learned = F.coalesce(fold("doc_id", FOLDS) != HELD_OUT, F.lit(False))
+    docs = table(spark, data_dir, "documents").select("doc_id", "text", learned.alias("learned"), F.lit(True).alias("scored"))
+    return _scored(docs).select(
+        "doc_id", (fold("doc_id", FOLDS) == HELD_OUT).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

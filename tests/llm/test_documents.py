@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -111,8 +112,6 @@ def test_grammar_reads_clauses():
 
 
 def test_toxicity_with_and_without_labels(spark, docs):
-    import pyarrow as pa
-
     # made up: insults that the grammar should tell from their denial
     texts = pa.array(["you idiot, you pathetic loser", "a fine day", None, "", "he is not an idiot"])
     model = toxicity.train_toxicity_model(docs, spark.createDataFrame([], "doc_id long, toxic int"))
@@ -120,7 +119,7 @@ def test_toxicity_with_and_without_labels(spark, docs):
     assert score[0] >= 0.5 > score[1:].max() and ((0 <= score) & (score <= 1)).all()
 
 
-def test_language_model_probabilities_are_normalised_and_base_is_exact(docs, none):
+def test_language_model_base_is_exact(docs, none):
     found = scoring.score_texts(docs, docs).toPandas().set_index("doc_id")
     words = {i: [*(t or "").split(), None] for i, t, *_ in rows()}
     everything = [w for ws in words.values() for w in ws]
@@ -153,11 +152,18 @@ def test_one_row_of_each_group_of_copies_stays(spark):
 
 
 def test_insults_beside_typographic_signs_and_in_capitals():
-    import pyarrow as pa
-
     # made up: insults after curly quotes, before an ellipsis, between no-break spaces, and with accented or Cyrillic capitals
     model = toxicity.ToxicityModel({**{w: (s, 1.0) for s, words in toxicity.LEXICON.items() for w in words.split()}, "дурак": ("insult", 1.0)})
     pairs = [("you \u201cidiot\u201d", 'you "idiot"'), ("you idiot\u2026 fine", "you idiot. fine"), ("you\u00a0idiot\u00a0there", "you idiot there"),
              ("t\u00fa IMB\u00c9CIL", "t\u00fa imb\u00e9cil"), ("you \u0414\u0423\u0420\u0410\u041a", "you \u0434\u0443\u0440\u0430\u043a"), ("not\u2026 idiot", "not. idiot")]
     odd, plain = (model.readings(pa.array(side)) for side in zip(*pairs, strict=True))
     assert (odd == plain).all() and (plain[:, :-1].sum(1) > 0).all()
+
+
+def test_infrequent_words_depend_on_their_context(spark):
+    # made up: 300 more frequent words, and two equally frequent ones of equal ending that follow different words
+    texts = [" ".join(f"{a}{b}" for a in WORDS[:30] for b in "bcdfghjklm")] * 80 + ["left", "right"] * 40 + ["left moving", "right walking"] * 60
+    training = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    asked = spark.createDataFrame(list(enumerate(["left moving", "left walking", "right walking", "right moving"])), "doc_id long, text string")
+    score = scoring.score_texts(asked, training).toPandas().set_index("doc_id").score
+    assert score[0] > score[1] + 0.3 and score[2] > score[3] + 0.3
