@@ -107,6 +107,7 @@ class LanguageModel:
         sizes = np.ones(CLASSES)
         for k, n, v in classes:
             sizes[k] += n + v
+        np.subtract.at(sizes, kinds[top], counts[top] + 1.0)  # these words are never drawn through their class
         share = np.concatenate([[1.0 + counts[words == END].sum()], 1.0 + counts[top], sizes])
         share /= share.sum()
         n_context, n_output = 1 + len(known) + CLASSES, len(share)

@@ -167,3 +167,25 @@ def test_infrequent_words_depend_on_their_context(spark):
     asked = spark.createDataFrame(list(enumerate(["left moving", "left walking", "right walking", "right moving"])), "doc_id long, text string")
     score = scoring.score_texts(asked, training).toPandas().set_index("doc_id").score
     assert score[0] > score[1] + 0.3 and score[2] > score[3] + 0.3
+
+
+def test_probabilities_of_all_words_after_one_context_sum_to_one(spark, docs):
+    from pyspark.sql import functions as F
+
+    from riskframe.llm.common import Stage
+
+    known = sorted({w for _, t, *_ in rows() for w in (t or "").split()} | {f"rare{i}" for i in range(400)})
+    training = docs.select("text").unionByName(spark.createDataFrame([(" ".join(known),)], "text string"))  # more words than have outputs of their own
+    counts = scoring.word_counts(training)
+    model, least = scoring.train_language_model(training, counts)
+    assert len(model.top) == scoring.WORDS < len(known) == len(model.words) - 1
+    asked = spark.createDataFrame(list(enumerate(known)), "doc_id long, text string").withColumn("scored", F.lit(True)).withColumn("learned", F.lit(False))
+    texts = asked.unionByName(training.select(F.lit(None).cast("long").alias("doc_id"), "text", F.lit(False).alias("scored"), F.lit(True).alias("learned")))
+    found = scoring.score_with(model, least, counts, texts, Stage(spark, "scoring")).toPandas().set_index("doc_id").score.sort_index()
+
+    _, tokens_, kinds, ends = next(scoring._tokens(pa.array(known), scoring.WordHasher()))
+    after = model.log_probabilities(np.zeros(len(known), int), model.contexts(tokens_, kinds, ends)[1::2])  # the end after each word
+    start = np.zeros((len(model.share), scoring.CONTEXT), int)
+    units = np.exp(model.log_probabilities(np.arange(len(model.share)), start))
+    unseen = (units[1 + len(model.top) :] / model.class_sizes).sum()
+    assert np.exp(found.to_numpy() * np.log(10) - after).sum() + units[0] + unseen == pytest.approx(1, abs=1e-4)
