@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from heapq import heappop, heappush
 
@@ -26,9 +26,10 @@ from riskframe.llm.common import Stage, table
 
 TREES = 4
 #: Different vectors in a leaf, and the most vectors whose projections place the splits (at least 8 a leaf).
-LEAF_ROWS, SAMPLE = 128, 50_000
-#: Chance of missing a neighbour as far as the last one reported.
-MISSED = 0.05
+LEAF_ROWS, SAMPLE = 256, 50_000
+#: Chance of missing a neighbour as far as the last one found so far, after each widening of the search.
+#: The first, rough one finds most of a query's neighbours, so that the last passes on few other vectors.
+MISSED = (0.7, 0.05)
 #: Vectors and queries of a leaf that are compared at once; larger leaves are dealt into blocks.
 BLOCK_ROWS = 2_000
 
@@ -57,7 +58,7 @@ class Forest:
             node = 2 * node + (places[:, :, level] > self.splits[np.arange(len(self.splits)), node])
         return node
 
-    def search(self, place: np.ndarray, cosine: float, missed: float = MISSED) -> list[tuple[int, int]]:
+    def search(self, place: np.ndarray, cosine: float, missed: float) -> list[tuple[int, int]]:
         """Leaves (tree, node) to open for a query, until a vector at `cosine` would hardly be missed."""
         spread = math.sqrt(2 * (1 - cosine * cosine))
         queue, found, uncovered = [(-1.0, tree, 1) for tree in range(len(self.splits))], [], [1.0] * len(self.splits)
@@ -124,46 +125,47 @@ def fit_forests(nodes: DataFrame, sample: int = SAMPLE) -> dict[int, Forest]:
         for w in np.unique(widths)}
 
 
-def _leaf_code(width: int, tree: np.ndarray | int, node: np.ndarray | int) -> np.ndarray | int:
-    return (width << 38) + (tree << 32) + node
-
-
 def _opened(queries: DataFrame, forests: dict[int, Forest], missed: float | None) -> DataFrame:
-    """(node, unit, leaf) rows: the leaves that hold each vector, or with `missed` those that its search opens besides."""
+    """The queries with the leaves to open next: those that hold them, or with `missed` those that a search opens besides.
+
+    `cosine` is the least that can still count, and `opened` has all leaves up to now.
+    """
     shared = queries.sparkSession.sparkContext.broadcast(forests)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            widths, nodes, leaves = batch.column("width").to_numpy(), [], []
+            widths = batch.column("width").to_numpy()
+            leaves: list[list[int]] = [[]] * len(batch)
             for width in np.unique(widths).tolist():
                 at = np.flatnonzero(widths == width)
                 forest = shared.value.get(width) or Forest(width, np.zeros((1, 1)))
                 places = forest.projections(_units(batch.column("unit").take(pa.array(at))))
-                own = forest.leaves(places)
-                if missed is None:
-                    codes = _leaf_code(width, np.arange(own.shape[1]), own).tolist()
-                else:
-                    cosine = np.clip(batch.column("cosine").to_numpy()[at], -0.999999, 0.999999)
-                    codes = [
-                        [_leaf_code(width, t, n) for t, n in forest.search(places[k], float(cosine[k]), missed) if n != own[k, t]]
-                        for k in range(len(at))]
-                nodes += at.tolist()
-                leaves += codes
-            chosen = batch.take(pa.array(nodes, pa.int64()))
-            yield pa.RecordBatch.from_arrays([chosen.column("node"), chosen.column("unit"), pa.array(leaves, pa.list_(pa.int64()))], ["node", "unit", "leaves"])
-
-    return queries.mapInArrow(run, "node long, unit binary, leaves array<long>").select("node", "unit", F.explode("leaves").alias("leaf"))
+                own = forest.leaves(places) if missed is None else None
+                for k, row in enumerate(at.tolist()):
+                    if own is not None:
+                        found = enumerate(own[k].tolist())
+                    else:
+                        cosine = batch.column("cosine")[row].as_py() or 0.0
+                        found = forest.search(places[k], min(max(cosine, -0.999999), 0.999999), missed)
+                    opened = set(batch.column("opened")[row].as_py())
+                    leaves[row] = [code for code in ((width << 38) + (tree << 32) + node for tree, node in found) if code not in opened]
+            yield pa.RecordBatch.from_arrays([batch.column("node"), batch.column("unit"), pa.array(leaves, pa.list_(pa.int64()))], ["node", "unit", "leaves"])
+
+    return queries.select("node", "width", "unit", "cosine", "opened").mapInArrow(run, "node long, unit binary, leaves array<long>")
 
 
 def _ranked(count: int):
-    """The `count` nearest of a block's vectors for each of its queries."""
+    """The `count` nearest of a block's vectors for each of its queries, as far as they are near enough to count."""
     def run(vectors: pa.Table, queries: pa.Table) -> pa.Table:
         found = []
         if len(vectors) and len(queries):
             x, ids, asked = _units(vectors["unit"]), vectors["node"].to_numpy(), queries["node"].to_numpy()
+            enough = queries["cosine"].fill_null(-2.0).to_numpy()
             for at in range(0, len(asked), 500):
                 cosine = _units(queries["unit"].slice(at, 500)) @ x.T
-                least = np.partition(cosine, -count, 1)[:, -count] if count < len(x) else np.full(len(cosine), -np.inf)
+                least = enough[at : at + 500]
+                if count < len(x):
+                    least = np.maximum(least, np.partition(cosine, -count, 1)[:, -count])
                 q, v = np.nonzero(cosine >= least[:, None])
                 order = np.lexsort((ids[v], -cosine[q, v], q))
                 q, v = q[order], v[order]
@@ -185,14 +187,14 @@ def _compared(index: DataFrame, visits: DataFrame, count: int) -> DataFrame:
 
     def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
         sized = side.join(sizes.select("leaf", F.col(own).alias("own"), F.col(other).alias("other")), "leaf")
-        return sized.select("leaf", "node", "unit", part.alias(own), "other").select("leaf", "node", "unit", own, every.alias(other))
+        return sized.withColumn(own, part).withColumn(other, every).drop("own", "other")
 
     keys = ["leaf", "rows", "queries"]
     return dealt(index, "rows", "queries").groupBy(*keys).cogroup(dealt(visits, "queries", "rows").groupBy(*keys)).applyInArrow(
         _ranked(count), "query long, node long, score double")
 
 
-def nearest_vectors(vectors: DataFrame, asked: Column, count: int = 5, missed: float = MISSED) -> DataFrame:
+def nearest_vectors(vectors: DataFrame, asked: Column, count: int = 5, missed: Sequence[float] = MISSED) -> DataFrame:
     """The `count` nearest other rows, by cosine, of every row for which `asked` holds.
 
     vectors has vec_id and embedding; other columns serve `asked` alone. Returns query_id, rank (from 1),
@@ -212,18 +214,19 @@ def nearest_vectors(vectors: DataFrame, asked: Column, count: int = 5, missed: f
         vectors.filter(asked).select("vec_id").join(rows.select("vec_id", "digest"), "vec_id").join(nodes.select("digest", "node"), "digest")
         .select("node", F.col("vec_id").alias("query_id")), keep=True)
     forests = fit_forests(nodes)
-    index = stage.write(_opened(nodes.select("node", "width", "unit"), forests, None))
-    searched = stage.write(nodes.join(queries.select("node").distinct(), "node", "left_semi").select("node", "width", "unit"))
-
-    near = stage.write(_compared(index, _opened(searched, forests, None), most))
-    best = near.groupBy("query", "node").agg(F.max("score").alias("score"))
+    start = nodes.select("node", "width", "unit", F.lit(None).cast("double").alias("cosine"), F.expr("cast(array() as array<long>)").alias("opened"))
+    index = stage.write(_opened(start, forests, None).select("node", "unit", F.explode("leaves").alias("leaf")))
+    searched, best = stage.write(start.join(queries.select("node").distinct(), "node", "left_semi")), None
     order = Window.partitionBy("query").orderBy(F.desc("score"), "node")
-    last = best.withColumn("turn", F.row_number().over(order)).filter(F.col("turn") == most).select(
-        F.col("query").alias("node"), F.col("score").alias("cosine"))
-    wider = searched.join(last, "node", "left").withColumn("cosine", F.coalesce("cosine", F.lit(0.0)))
-    near = near.unionByName(_compared(index, _opened(wider, forests, missed), most))
-
-    best = near.groupBy("query", "node").agg(F.max("score").alias("score")).withColumn("turn", F.row_number().over(order)).filter(F.col("turn") <= most)
+    for chance in (None, *missed):
+        plan = stage.write(_opened(searched, forests, chance))
+        near = _compared(index, plan.join(searched.select("node", "cosine"), "node").select("node", "unit", "cosine", F.explode("leaves").alias("leaf")), most)
+        near = near if best is None else near.unionByName(best)
+        near = near.groupBy("query", "node").agg(F.max("score").alias("score"))
+        best = stage.write(near.withColumn("turn", F.row_number().over(order)).filter(F.col("turn") <= most).drop("turn"))
+        last = best.groupBy(F.col("query").alias("node")).agg(F.count("*").alias("found"), F.min("score").alias("cosine")).filter(F.col("found") == most)
+        searched = searched.drop("cosine").join(last.select("node", "cosine"), "node", "left").join(plan.select("node", "leaves"), "node").withColumn(
+            "opened", F.concat("opened", "leaves")).drop("leaves")
     found = best.join(nodes.select("node", "ids"), "node").select("query", F.explode("ids").alias("vec_id"), "score")
     found = stage.write(
         found.withColumn("turn", F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))).filter(F.col("turn") <= most)
