@@ -15,7 +15,9 @@ one task.  Here the work is spread instead:
 
 The ranks are exact whatever the boundaries are; the boundaries only
 balance the work.  Exact quantiles then read the two neighbouring order
-statistics at rank ``floor(h)`` and ``floor(h) + 1``.
+statistics at rank ``floor(h)`` and ``floor(h) + 1``.  Several columns are
+ranked together as (column, value) rows, so the number of jobs does not grow
+with the number of columns.
 """
 
 from __future__ import annotations
@@ -59,8 +61,8 @@ class RankedValues:
     """Distinct (group, order key) rows with their exact position.
 
     ``ranked`` has the group and order columns plus ``_n`` (rows with that
-    key) and ``_below`` (rows of the same group with a smaller key; nulls
-    sort first).  ``buckets`` has one row per (group, bucket) with ``_tot``
+    key), ``_below`` (rows of the same group with a smaller key; nulls
+    sort first) and ``_count`` (rows of the group).  ``buckets`` has one row per (group, bucket) with ``_tot``
     and ``_offset`` and is small.
     """
 
@@ -130,10 +132,12 @@ def rank_values(
 
     totals = counts.groupBy(*by, "_b").agg(F.sum("_n").alias("_tot"))
     lower = Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    totals = totals.withColumn("_offset", F.coalesce(F.sum("_tot").over(lower), F.lit(0)))
+    totals = totals.withColumn("_offset", F.coalesce(F.sum("_tot").over(lower), F.lit(0))).withColumn(
+        "_count", F.sum("_tot").over(Window.partitionBy(*by))
+    )
 
     keys = [*by, "_b"]
-    ranked = join_null_safe(counts, totals.select(*keys, "_offset"), keys)
+    ranked = join_null_safe(counts, totals.select(*keys, "_offset", "_count"), keys)
     ranked = ranked.withColumn("_below", F.col("_offset") + F.col("_below_in")).drop(
         "_offset", "_below_in"
     )
@@ -158,49 +162,45 @@ def exact_quantiles(
     """
     known = df.select(*by, value).filter(F.col(value).isNotNull())
     rv = rank_values(known, [value], by, rows_per_bucket=rows_per_bucket)
-    by = rv.by
+    last = F.col("_below") + F.col("_n")
+    picked = [F.max("_count").alias("_count")]
+    for i, p in enumerate(probs):
+        low = F.floor((F.col("_count") - 1).cast("double") * F.lit(float(p))).cast("long") + 1
+        high = F.least(low + 1, F.col("_count"))
+        picked += [
+            F.min(F.when(last >= k, F.col(value).cast("double"))).alias(f"_{side}{i}")
+            for side, k in (("low", low), ("high", high))
+        ]
+    found = rv.ranked.groupBy(*rv.by).agg(*picked)
+    quantiles = []
+    for i, p in enumerate(probs):
+        h = (F.col("_count") - 1).cast("double") * F.lit(float(p))
+        step = (h - F.floor(h).cast("double")) * (F.col(f"_high{i}") - F.col(f"_low{i}"))
+        quantiles.append((F.col(f"_low{i}") + step).alias(f"q{i}"))
+    return found.select(*by, "_count", *quantiles)
+
+
+def unpivoted(df: DataFrame, columns: Sequence[str], name: str = "_column", value: str = "_value") -> DataFrame:
+    """One (column name, value as double) row per row of ``df`` and column."""
+    cells = [F.struct(F.lit(c).alias(name), F.col(c).cast("double").alias(value)) for c in columns]
+    return df.select(F.explode(F.array(*cells)).alias("_cell")).select("_cell.*")
+
+
+def quantile_values(
+    df: DataFrame,
+    spec: dict[str, Sequence[float]],
+    rows_per_bucket: int | None = None,
+) -> dict[str, list[float | None]]:
+    """Whole-table exact quantiles of several columns; null for a column without values.
 
-    targets = rv.group_sizes().select(
-        *by,
-        "_count",
-        F.posexplode(F.array(*[F.lit(float(p)) for p in probs])).alias("_pi", "_p"),
-    )
-    h = (F.col("_count") - 1).cast("double") * F.col("_p")
-    targets = targets.withColumn("_h", h).withColumn("_lo", F.floor("_h").cast("long") + 1)
-    targets = targets.withColumn("_frac", F.col("_h") - F.floor("_h").cast("double"))
-    targets = targets.withColumn("_hi", F.least(F.col("_lo") + 1, F.col("_count")))
-    ranks = targets.select(
-        *by,
-        "_pi",
-        "_frac",
-        F.explode(F.array(F.struct(F.lit(0).alias("side"), F.col("_lo").alias("k")),
-                          F.struct(F.lit(1).alias("side"), F.col("_hi").alias("k")))).alias("_t"),
-    ).select(*by, "_pi", "_frac", F.col("_t.side").alias("_side"), F.col("_t.k").alias("_k"))
-
-    # Which bucket holds rank k: found on the small bucket table.
-    bk = rv.buckets.select(*by, "_b", "_tot", "_offset")
-    located = join_null_safe(ranks, bk, by)
-    located = located.filter(
-        (F.col("_offset") < F.col("_k")) & (F.col("_k") <= F.col("_offset") + F.col("_tot"))
-    ).select(*by, "_b", "_pi", "_frac", "_side", "_k")
-
-    hits = join_null_safe(rv.ranked, located, [*by, "_b"])
-    hits = hits.filter(
-        (F.col("_below") < F.col("_k")) & (F.col("_k") <= F.col("_below") + F.col("_n"))
-    )
-    picked = hits.groupBy(*by, "_pi").agg(
-        F.max(F.when(F.col("_side") == 0, F.col(value).cast("double"))).alias("_vlo"),
-        F.max(F.when(F.col("_side") == 1, F.col(value).cast("double"))).alias("_vhi"),
-        F.max("_frac").alias("_frac"),
-    )
-    picked = picked.withColumn(
-        "_q", F.col("_vlo") + F.col("_frac") * (F.col("_vhi") - F.col("_vlo"))
-    )
-    wide = picked.groupBy(*by).agg(
-        *[F.max(F.when(F.col("_pi") == i, F.col("_q"))).alias(f"q{i}") for i in range(len(probs))]
-    )
-    out = join_null_safe(rv.group_sizes(), wide, by, "left")
-    return out.drop(WHOLE_TABLE) if WHOLE_TABLE in by else out
+    All columns are ranked in the same pass.
+    """
+    if not spec:
+        return {}
+    probs = sorted({p for wanted in spec.values() for p in wanted})
+    found = exact_quantiles(unpivoted(df, list(spec)), "_value", probs, ["_column"], rows_per_bucket).collect()
+    rows = {r["_column"]: r for r in found}
+    return {c: [rows[c][f"q{probs.index(p)}"] if c in rows else None for p in wanted] for c, wanted in spec.items()}
 
 
 def quantile_columns(
@@ -208,16 +208,9 @@ def quantile_columns(
     spec: dict[str, Sequence[float]],
     rows_per_bucket: int | None = None,
 ) -> dict[str, list[Column]]:
-    """Whole-table exact quantiles of several columns as constants; null for a column without values.
-
-    Each column is ranked once, here.  Later passes over ``df`` then hold plain
-    numbers instead of repeating the ranking.
-    """
-    out = {}
-    for c, probs in spec.items():
-        row = exact_quantiles(df, c, probs, rows_per_bucket=rows_per_bucket).first()
-        out[c] = [F.lit(row[f"q{j}"] if row else None).cast("double") for j in range(len(probs))]
-    return out
+    """``quantile_values`` as constants, so that later passes over ``df`` hold plain numbers."""
+    found = quantile_values(df, spec, rows_per_bucket)
+    return {c: [F.lit(v).cast("double") for v in values] for c, values in found.items()}
 
 
 def percent_rank_column(
