@@ -19,6 +19,7 @@ LOW_RISK, MEDIUM_RISK, HIGH_RISK, UNKNOWN_RISK = (
     "High Risk",
     "Unknown",
 )
+SEGMENTS = [LOW_RISK, MEDIUM_RISK, HIGH_RISK, UNKNOWN_RISK]
 EXCELLENT, GOOD, POOR = "Excellent", "Good", "Poor"
 CLV_YEARS = 5
 

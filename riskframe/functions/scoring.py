@@ -46,22 +46,22 @@ def priced_rate(
     return F.when(has_loan == 1, rate).otherwise(F.lit(0.0))
 
 
+def unrounded_installment(amount: Column, annual_rate: Column, months: int = LOAN_MONTHS) -> Column:
+    """``P r (1+r)^n / ((1+r)^n - 1)``, r = rate / 1200; ``P / n`` at a zero rate."""
+    r = annual_rate / F.lit(1200.0)
+    growth = F.pow(F.lit(1.0) + r, F.lit(float(months)))
+    return F.when(r == 0, amount / F.lit(float(months))).otherwise(amount * r * growth / (growth - F.lit(1.0)))
+
+
 def installment(
     amount: Column | str = "Loan_Amount",
     annual_rate: Column | str = "Interest_Rate",
     has_loan: Column | str = "Has_Loan",
     months: int = LOAN_MONTHS,
 ) -> Column:
-    """Equated monthly instalment ``P r (1+r)^n / ((1+r)^n - 1)``, r = rate / 1200.
-
-    ``P / n`` at a zero rate; rounded half up to 2 places; 0 without a loan.
-    """
-    p, rate, has_loan = _c(amount), _c(annual_rate), _c(has_loan)
-    r = rate / F.lit(1200.0)
-    growth = F.pow(F.lit(1.0) + r, F.lit(float(months)))
-    amortised = p * r * growth / (growth - F.lit(1.0))
-    emi = F.when(r == 0, p / F.lit(float(months))).otherwise(amortised)
-    return F.when(has_loan == 1, round_half_up(emi, 2)).otherwise(F.lit(0.0))
+    """Equated monthly instalment, rounded half up to 2 places; 0 without a loan."""
+    emi = unrounded_installment(_c(amount), _c(annual_rate), months)
+    return F.when(_c(has_loan) == 1, round_half_up(emi, 2)).otherwise(F.lit(0.0))
 
 
 def default_probability(

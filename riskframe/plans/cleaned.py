@@ -15,8 +15,8 @@ from riskframe.operators.modelprep import standardize_columns
 from riskframe.schema import CLEANED_NUMERIC, CLEANED_SCHEMA, RELATIONS, SEGMENT_FEATURES
 from riskframe.session import cut_lineage, output_dir
 from riskframe.sources import catalog
-from riskframe.sources.files import write_customers
 from riskframe.sources.tables import read_table
+from riskframe.sources.versions import VersionedTable
 
 
 def cleaned_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +25,7 @@ def cleaned_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_validated(cleaned: DataFrame, path: str) -> DataFrame:
-    """Materialise, validate strictly, then replace the table at ``path``.
+    """Materialise, validate strictly, then switch the table at ``path`` to the new rows in one step.
 
     The table is staged first so that validation and the write read
     the same rows without recomputing them; a failed check raises before
@@ -33,8 +33,7 @@ def write_validated(cleaned: DataFrame, path: str) -> DataFrame:
     """
     staged = cut_lineage(cleaned)
     cleaning.validate_clean(staged, strict=True)
-    write_customers(staged, path, fmt="parquet")
-    return cleaned.sparkSession.read.schema(staged.schema).parquet(path)
+    return VersionedTable(cleaned.sparkSession, path).replace(staged)
 
 
 def clean_customer_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,6 +53,11 @@ RAW_SCHEMA = StructType(
 )
 RAW_COLUMNS = [f.name for f in RAW_SCHEMA.fields]
 
+# The wide extract with the day whose state a row shows; Extract_ID rises in order of arrival.
+EXTRACTS_SCHEMA = StructType(
+    [StructField("Extract_ID", LongType()), StructField("Extract_Date", DateType()), *RAW_SCHEMA.fields]
+)
+
 # The five features that cleaning appends, in order.
 FEATURE_FIELDS = [
     StructField("Debt_to_Income_Ratio", DoubleType()),
@@ -123,6 +128,7 @@ STATUS_SCHEMA = StructType(
 # names the core-banking export uses.
 TABLE_SCHEMAS = {
     "bank_raw": RAW_SCHEMA,
+    "bank_extracts": EXTRACTS_SCHEMA,
     "bank_customers": CUSTOMERS_SCHEMA,
     "accounts": ACCOUNTS_SCHEMA,
     "loans": LOANS_SCHEMA,

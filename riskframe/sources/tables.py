@@ -12,7 +12,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One stored table (``bank_raw``, ``bank_customers``, ``accounts``, ``loans``,
+    """One stored table (``bank_raw``, ``bank_extracts``, ``bank_customers``, ``accounts``, ``loans``,
     ``txn_summary`` or ``customer_status``) from ``data_dir``, schema declared."""
     schema = TABLE_SCHEMAS[name]
     return spark.read.schema(schema).parquet(table_path(data_dir, name))

@@ -9,6 +9,7 @@ from pyspark.sql.types import DecimalType, StructType
 
 from riskframe.functions.numeric import half_up_ratio
 from riskframe.schema import LOANS_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
+from riskframe.sources.versions import VersionedTable
 
 DATE, SPEND = "Last_Transaction_Date", "Avg_Monthly_Spend"
 
@@ -37,7 +38,7 @@ def daily_spend_stream(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Daily spend totals of a raw-extract stream, kept in the parquet table ``table``.
+    """Daily spend totals of a raw-extract stream, kept in the versioned table ``table``.
 
     No watermark: a row for an old date, however late, still updates its day;
     the state is one row per date.  Totals are summed in fixed point, so they
@@ -48,10 +49,10 @@ def daily_spend_stream(
         F.sum(F.col(SPEND).cast(DecimalType(38, 12))).alias("_sum")
     )
 
+    target = VersionedTable(spark, table)
+
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.select(
-            DATE, F.coalesce(F.col("_sum").cast("double"), F.lit(0.0)).alias(SPEND)
-        ).write.mode("overwrite").parquet(table)
+        target.replace(batch.select(DATE, F.coalesce(F.col("_sum").cast("double"), F.lit(0.0)).alias(SPEND)))
 
     writer = totals.writeStream.outputMode("complete").foreachBatch(publish)
     return _start(writer, checkpoint, available_now)
@@ -122,7 +123,8 @@ def branch_default_stream(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """The per-branch default report, kept current as loan records arrive.
+    """The per-branch default report, kept current as loan records arrive, in the
+    versioned table ``table``.
 
     Loans are joined to the fixed customer table.  A customer's first joined
     loan replaces its own "no loan" row, so Total_Customers is
@@ -161,9 +163,10 @@ def branch_default_stream(
     # for the life of the query instead of rescanning customers every batch.
     sizes = customers.groupBy("Branch").agg(F.count(F.lit(1)).alias("_customers")).persist()
 
+    target = VersionedTable(spark, table)
+
     def publish(batch: DataFrame, batch_id: int) -> None:
-        report = branch_report(sizes, batch)
-        report.write.mode("overwrite").parquet(table)
+        target.replace(branch_report(sizes, batch))
 
     writer = per_branch.writeStream.outputMode("complete").foreachBatch(publish)
     return _start(writer, checkpoint, available_now)

@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-TABLES = ["bank_raw", "bank_customers", "accounts", "loans", "txn_summary", "customer_status"]
+TABLES = ["bank_raw", "bank_extracts", "bank_customers", "accounts", "loans", "txn_summary", "customer_status"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

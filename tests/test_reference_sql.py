@@ -8,7 +8,7 @@ import pytest
 
 from riskframe.operators import cleaning as cleaning_ops
 from riskframe.operators import reports
-from riskframe.plans import cleaned, files, relational, wide
+from riskframe.plans import cleaned, extracts, files, portfolio, relational, wide
 from riskframe.streaming import jobs
 
 from .conftest import data_root
@@ -61,6 +61,14 @@ CASES = {
     "fraud_probability": (wide.fraud_probability, wide.FRAUD_PROBABILITY_SQL),
     "churn_probability": (wide.churn_probability, wide.CHURN_PROBABILITY_SQL),
     "score_portfolio": (wide.score_portfolio, wide.SCORE_PORTFOLIO_SQL),
+    "current_customer_table": (extracts.current_customer_table, extracts.CURRENT_CUSTOMER_TABLE_SQL),
+    "customer_history": (extracts.customer_history, extracts.CUSTOMER_HISTORY_SQL),
+    "risk_migration": (extracts.risk_migration, extracts.RISK_MIGRATION_SQL),
+    "loan_vintages": (extracts.loan_vintages, extracts.LOAN_VINTAGES_SQL),
+    "customer_360": (portfolio.customer_360, portfolio.CUSTOMER_360_SQL),
+    "dashboard_kpis": (portfolio.dashboard_kpis, portfolio.DASHBOARD_KPIS_SQL),
+    "feature_drift": (portfolio.feature_drift, portfolio.FEATURE_DRIFT_SQL),
+    "loan_stress_test": (portfolio.loan_stress_test, portfolio.LOAN_STRESS_TEST_SQL),
 }
 ORDERED = {"riskiest_customers", "top_lifetime_value", "revenue_trend_tail"}
 ROUNDED = {"loan_installment", "price_loans", "score_portfolio"}

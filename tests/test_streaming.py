@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from riskframe.operators import cleaning, reports, trends
 from riskframe.schema import RAW_COLUMNS
 from riskframe.sources.tables import read_table
+from riskframe.sources.versions import VersionedTable
 from riskframe.streaming import jobs
 
 
@@ -26,7 +27,7 @@ def test_daily_spend_stream_restarts_exactly(spark, small_dir, tmp_path):
     source, table, cp = (str(tmp_path / x) for x in ("in", "out", "cp"))
     for _ in _land_in_waves(raw, source):
         jobs.daily_spend_stream(spark, source, table, cp, max_files_per_trigger=1).awaitTermination()
-    got = {r[0]: r[1] for r in spark.read.parquet(table).collect()}
+    got = {r[0]: r[1] for r in VersionedTable(spark, table).read().collect()}
     want = {r[0]: r[1] for r in trends.daily_totals(raw).collect()}
     assert got.keys() == want.keys()
     assert all(abs(got[k] - want[k]) < 1e-6 for k in want)
@@ -62,6 +63,6 @@ def test_branch_report_stream_equals_batch(spark, small_dir, tmp_path):
     source, table, cp = (str(tmp_path / x) for x in ("in", "out", "cp"))
     for _ in _land_in_waves(loans, source):
         jobs.branch_default_stream(spark, source, customers, table, cp, max_files_per_trigger=1).awaitTermination()
-    got = sorted(map(tuple, spark.read.parquet(table).collect()), key=str)
+    got = sorted(map(tuple, VersionedTable(spark, table).read().collect()), key=str)
     want = sorted(map(tuple, reports.branch_default_rates(customers, loans).collect()), key=str)
     assert got == want
