@@ -22,6 +22,17 @@ def fold(key: str, folds: int) -> Column:
     return F.crc32(F.col(key).cast("string")) % folds
 
 
+#: Rows that go to a Python worker at once. Texts can be long, and a batch is held several times over on its way.
+BATCH_ROWS = 1_000
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Lower the session's Arrow batches to BATCH_ROWS; a smaller setting stays."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= BATCH_ROWS:
+        spark.conf.set(setting, BATCH_ROWS)
+
+
 class Stage:
     """Tables written once to the shared folder and read several times.
 
@@ -31,6 +42,7 @@ class Stage:
 
     def __init__(self, spark: SparkSession, name: str) -> None:
         self.spark, self.name, self.paths = spark, name, []
+        bound_batches(spark)
 
     def write(self, df: DataFrame, keep: bool = False, compression: str = "zstd") -> DataFrame:
         path = run_dir(self.spark, self.name)

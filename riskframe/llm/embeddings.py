@@ -28,6 +28,8 @@ CELLS = 3
 SCALE = 2.5
 #: Vectors of one cell that one task compares with each other or with as many others.
 BLOCK_ROWS = 2_000
+#: Rows of a block's comparison, and close pairs, that are in work at once.
+ROWS_AT_ONCE, PAIRS_AT_ONCE = 250, 20_000
 
 #: The 240 shortest vectors of E8: the steps from a lattice point to its neighbours.
 STEPS = np.array(
@@ -84,7 +86,7 @@ def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                  pa.array([c.ravel().view(np.int64).tolist() for c in cells], pa.list_(pa.int64()))], ["node", "unit", "codes", "cells"])
 
 
-def _linked(cell: int, left: np.ndarray, right: np.ndarray, codes: np.ndarray, close: np.ndarray) -> np.ndarray:
+def _linked(cell: int, left: np.ndarray, right: np.ndarray, codes: np.ndarray) -> np.ndarray:
     """Of close pairs that meet in `cell`, those that meet nowhere before it, so that each counts once."""
     a, b = codes[left], codes[right]
     table = (a == np.uint64(cell)).any(2).argmax(1)
@@ -104,10 +106,14 @@ def _compared(cosine: float):
             codes = np.frombuffer(b"".join(rows["codes"].to_pylist()), np.uint64).reshape(len(rows), TABLES, CELLS)
             node, copies, part = (rows[c].to_numpy() for c in ("node", "copies", "part"))
             low, high, cell = (rows[c][0].as_py() for c in ("low", "high", "cell"))
-            near = x @ x.T >= cosine
-            near &= (part[:, None] == low) & (part[None] == high)  # each pair of parts has a block of its own
-            left, right = np.nonzero(np.triu(near, 1) if low == high else near)
-            first = _linked(cell % (1 << 64), left, right, codes, near)
+            pairs = []
+            for at in range(0, len(x), ROWS_AT_ONCE):
+                near = x[at : at + ROWS_AT_ONCE] @ x.T >= cosine
+                near &= (part[at : at + ROWS_AT_ONCE, None] == low) & (part[None] == high)  # each pair of parts has a block of its own
+                pairs.append(np.stack(np.nonzero(np.triu(near, at + 1) if low == high else near)).astype(np.int32) + np.array([[at], [0]], np.int32))
+            left, right = np.concatenate(pairs, 1)
+            first = np.concatenate([np.zeros(0, bool), *(
+                _linked(cell % (1 << 64), left[k : k + PAIRS_AT_ONCE], right[k : k + PAIRS_AT_ONCE], codes) for k in range(0, len(left), PAIRS_AT_ONCE))])
             links = np.bincount(left, copies[right] * first, len(rows)) + np.bincount(right, copies[left] * first, len(rows))
             root, before = node.copy(), None
             while before is None or (root != before).any():

@@ -96,7 +96,8 @@ def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The edited text has the last quarter of the document's code points replaced by as many from the
     start of the next document. Returns doc_id, n_chars, edited_sha256, fingerprint,
-    edited_fingerprint, near_edited and near_next (likeness to the next document). Null texts are empty.
+    edited_fingerprint, near_edited and near_next (likeness to the next document). Null texts are empty. Documents are joined by doc_id, so
+    it must be unique: rows that share one are paired with each other's neighbours.
     """
     stage = Stage(spark, "fingerprints")
     docs = table(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))

@@ -180,7 +180,8 @@ def language_of(model: LanguageModel) -> Callable[[Column], Column]:
 def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language, having learned from four folds in five.
 
-    Returns doc_id, held_out, lang_pred and score (the calibrated probability of that language).
+    Returns doc_id, held_out, lang_pred and score (the calibrated probability of that language), one row
+    per row of the table.
     """
     docs = table(spark, data_dir, "documents")
     model = train_language_model(docs.filter(fold("doc_id", FOLDS) != 0))

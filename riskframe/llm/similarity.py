@@ -19,7 +19,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.llm.common import Stage, table
@@ -32,10 +32,8 @@ PERCENT = 90
 #: length is bounded and links do not depend on it.
 FREQUENT, MOST_FREQUENT = 32, 500_000
 #: Shingles that a task counts before it reports those it met several times.
-COUNTED_AT_ONCE = 6_000_000
+COUNTED_AT_ONCE = 3_000_000
 BINS = 1024
-#: Up to this many document numbers are sent to all tasks; more are joined.
-IDS_SENT = 2_000_000
 
 
 def _sets(batch: pa.RecordBatch, width: int, hasher: WordHasher) -> Iterator[np.ndarray]:
@@ -126,8 +124,6 @@ def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, stage: Stage,
     def lookup(pairs: DataFrame, make: Callable[[np.ndarray], bytes]) -> DataFrame:
         """(node, n, data) of the nodes in the pairs, made anew from their documents' texts."""
         needed = stage.write(nodes.join(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node").select("doc_id"))
-        if needed.count() <= IDS_SENT:  # spares the texts a shuffle
-            needed = F.broadcast(needed)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             hasher = WordHasher()
@@ -178,10 +174,9 @@ def similar_documents(docs: DataFrame, width: int = WIDTH, percent: int = PERCEN
     rows = groups.select("group", "leader", "common", "g.n", "g.prefix").select(
         "group", "leader", "common", "n", F.posexplode("prefix").alias("place", "shingle"), frequent.alias("_reaches"))
     rows = rows.select("shingle", "group", "leader", "n", "common", (F.col("_reaches") & (F.col("place") >= F.col("n") - F.col("common"))).alias("often"))
-    bucket = Window.partitionBy("shingle")
-    buckets = stage.write(
-        rows.withColumn("met", F.count("*").over(bucket))
-        .withColumn("hub", F.min(F.struct(F.expr("n - common").alias("own"), "leader", "n", "common")).over(bucket)).filter("met > 1").drop("met"))
+    first = F.min(F.struct(F.expr("n - common").alias("own"), "leader", "n", "common"))
+    shared = rows.groupBy("shingle").agg(F.count("*").alias("met"), first.alias("hub")).filter("met > 1").drop("met")
+    buckets = stage.write(rows.join(shared, "shingle"))  # a join, so that a very common shingle can be split over tasks
     hubs = (
         buckets.select(F.struct("n", "common", "often").alias("x"), F.col("hub").alias("y"), "leader").filter("leader != y.leader").filter(_may_link(percent))
         .groupBy("leader", F.col("y.leader").alias("hub")).count().groupBy("leader").agg(F.max_by("hub", F.struct("count", "hub")).alias("hub")))

@@ -30,7 +30,7 @@ _LAST_SAFE = re.compile(f".*(?<=[^{SPACE}])(?=[{SPACE}])", re.DOTALL)
 #: A cut follows a window of 16 characters whose hash ends in 9 zero bits: about every 512 characters.
 CUT_BITS = 9
 #: Cached pieces, and characters in cached chunks, after which a cache starts anew.
-PIECES_KEPT, CHARACTERS_KEPT = 1_000_000, 20_000_000
+PIECES_KEPT, CHARACTERS_KEPT = 200_000, 5_000_000
 
 
 def content_cuts(text: str) -> list[int]:
@@ -134,7 +134,7 @@ def encode_documents(spark: SparkSession, data_dir: str, tokenizer: str = "byte_
     """Encode every document and decode it again.
 
     Returns doc_id, n_tokens, ids_sha256 (of the ids as little-endian 32-bit numbers) and
-    decoded_sha256. A null text has no tokens.
+    decoded_sha256, one row per row of the table. A null text has no tokens.
     """
     rows = encoded_texts(table(spark, data_dir, "documents"), tokenizer_file(tokenizer, folder))
     return rows.select(

@@ -20,13 +20,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.llm.common import fold, table
+from riskframe.llm.common import bound_batches, fold, table
 from riskframe.llm.words import WordHasher, text_blocks
 
 FOLDS = 5
-#: At most this many labelled texts teach the grammar's weights, and this many words are learned.
+#: At most this many labelled texts teach the grammar its weights and words.
 SAMPLE = 10_000
-LEARNED_WORDS = 1_000
+#: The summed word weights of a reading count up to here, so that no text is toxic for its length alone.
+MOST_WEIGHT = 3
 #: A learned word follows this many different words in toxic texts, so that copies of one text count once; a stem twice as many.
 LEAST_NEIGHBOURS = 4
 #: Letters of the stems that are learned beside whole words; a stem is written with a star.
@@ -134,7 +135,7 @@ class ToxicityModel:
         self._hostile = np.array([e[1] in HOSTILE for e in entries])
 
     def readings(self, texts: pa.Array) -> np.ndarray:
-        """For each whole text, the summed word weights of each reading (at most 3) and a constant."""
+        """For each whole text, the summed word weights of each reading (at most MOST_WEIGHT) and a constant."""
         out = np.zeros((len(texts), len(READINGS) + 1))
         out[:, -1] = 1
         column = {name: k for k, name in enumerate(READINGS)}
@@ -164,20 +165,23 @@ class ToxicityModel:
                     weight = own if symbol in HOSTILE else weight
                     if reading in column:
                         out[first + row, column[reading]] += weight
-        out[:, :-1] = np.minimum(out[:, :-1], 3)
+        out[:, :-1] = np.minimum(out[:, :-1], MOST_WEIGHT)
         return out
 
     def score(self, texts: pa.Array) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.readings(texts) @ self.weights, -30, 30)))
 
 
-def fitted(x: np.ndarray, y: np.ndarray, prior: np.ndarray, pull: float = 1.0, steps: int = 25) -> np.ndarray:
-    """Logistic regression by Newton steps, pulled towards the prior weights."""
+def fitted(x: np.ndarray, y: np.ndarray, prior: np.ndarray, pull: float = 1.0, steps: int = 100) -> np.ndarray:
+    """Logistic regression by Newton steps, pulled towards the prior weights; no weight moves by more than 1 a step, as whole steps can diverge."""
     w = prior.copy()
     for _ in range(steps):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
         gradient = x.T @ (p - y) + pull * (w - prior)
-        w -= np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + pull * np.eye(len(w)), gradient)
+        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + pull * np.eye(len(w)), gradient)
+        w -= step / max(1.0, np.abs(step).max())
+        if np.abs(step).max() < 1e-9:
+            break
     return w
 
 
@@ -201,7 +205,7 @@ def learned_lexicon(labelled: DataFrame) -> dict[str, tuple[str, float]]:
     given = {w: symbol for symbol, words_ in LEXICON.items() for w in words_.split()}
     ratio = F.log((F.col("toxic") + 0.5) / toxic) - F.log((F.col("other") + 0.5) / other)
     marked = evidence.withColumn("ratio", ratio)
-    found = marked.filter((F.col("toxic") >= F.when(F.col("word").endswith("*"), 2 * LEAST_NEIGHBOURS).otherwise(LEAST_NEIGHBOURS)) & (F.col("ratio") >= 3)).orderBy(F.desc("toxic"), "word").limit(LEARNED_WORDS).collect()
+    found = marked.filter((F.col("toxic") >= F.when(F.col("word").endswith("*"), 2 * LEAST_NEIGHBOURS).otherwise(LEAST_NEIGHBOURS)) & (F.col("ratio") >= 3)).collect()  # as many as the sample shows
     seen = {r["word"]: r for r in marked.filter(F.col("word").isin([w for w, s in given.items() if s in HOSTILE])).collect()}
     lexicon = {r["word"]: ("insult", min(1.5, r["ratio"] / 4)) for r in found if r["word"] not in given}
     for word, symbol in given.items():
@@ -236,6 +240,7 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, sample: int = SAMPL
 
 def toxicity_of(model: ToxicityModel) -> Callable[[Column], Column]:
     """A column function giving each whole text's toxicity from 0 to 1; null and empty texts get the least."""
+    bound_batches(SparkSession.active())
     shared = SparkSession.active().sparkContext.broadcast(model)
 
     @F.arrow_udf("double")
@@ -252,7 +257,7 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document, having learned from the labels of four folds in five.
 
-    Returns doc_id, held_out, score and predicted (1 from a score of 0.5).
+    Returns doc_id, held_out, score and predicted (1 from a score of 0.5), one row per row of the table.
     """
     docs = table(spark, data_dir, "documents")
     score = toxicity_of(train_toxicity_model(docs, training_labels(spark, data_dir)))
