@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import math
+import os
 
 import duckdb
 
@@ -13,7 +14,7 @@ TABLES = ["bank_raw", "bank_extracts", "bank_customers", "accounts", "loans", "t
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for t in TABLES:
+    for t in filter(lambda t: os.path.exists(f"{data_dir}/{t}.parquet"), TABLES):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{data_dir}/{t}.parquet'")
     return con
 
