@@ -10,6 +10,9 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+from pyspark.ml.functions import array_to_vector
+from pyspark.mllib.linalg.distributed import RowMatrix
+from pyspark.mllib.util import MLUtils
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +23,11 @@ from riskframe.operators.order_stats import (
 )
 from riskframe.session import cut_lineage
 
+# Boxes of the density, in bandwidths, and the moments kept of each: an error below 1e-10 of the
+# density up to ten bandwidths from the nearest value, where it has fallen to 1e-22 of its height.
+BOX_WIDTH = 0.25
+BOX_MOMENTS = 15
+
 
 def histogram(df: DataFrame, col: str = "Age", bins: int = 30) -> DataFrame:
     """Equal-width bins from min to max; the last bin is closed on the right.
@@ -71,9 +79,12 @@ def kernel_density(
 
     Bandwidth ``h = s n^(-1/5)`` with s the sample standard deviation; the
     grid runs from ``min - cut h`` to ``max + cut h``.  Groups with fewer
-    than two values or no spread give no rows.  Distinct values are counted
-    first; each is expanded to the ``grid`` points and the contributions are
-    summed per point with map-side partial sums.
+    than two values or no spread give no rows.
+
+    Only a few numbers per quarter bandwidth meet the grid, not the values (a fast Gauss transform).
+    With z the distance of a grid point from the middle of such a box and u that of a value, both in
+    bandwidths, ``exp(-(z - u)^2 / 2) = exp(-z^2 / 2) sum_p z^p / p! (u^p exp(-u^2 / 2))``.  The last factor
+    summed over the values of a box is its moment p, which map-side partial sums collect.
 
     Columns: the group, ``Point`` (1..grid), ``x`` and ``Density``, plus
     ``_n`` (values in the group).
@@ -97,19 +108,25 @@ def kernel_density(
     stats = stats.withColumn("_hi", F.col("_max") + F.lit(float(cut)) * F.col("_h"))
     stats = stats.withColumn("_step", (F.col("_hi") - F.col("_lo")) / F.lit(float(grid - 1)))
 
-    counts = vals.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
-    with_stats = join_null_safe(counts, stats.select(*keys, "_h", "_lo", "_step"), keys)
-    # One row per (distinct value, grid point); the contribution is a plain
-    # column expression, so the expansion and the partial sums stay inside
-    # generated code.
-    points = with_stats.select(
-        *keys, "_c", "_v", "_h", "_lo", "_step",
-        F.explode(F.sequence(F.lit(0), F.lit(grid - 1))).alias("_j"),
-    )
-    z = (F.col("_lo") + F.col("_j").cast("double") * F.col("_step") - F.col("_v")) / F.col("_h")
-    sums = points.groupBy(*keys, "_j").agg(
-        F.sum(F.col("_c") * F.exp(F.lit(-0.5) * z * z)).alias("_k")
-    )
+    stats = cut_lineage(stats, "bandwidths")  # of known size, so that the values are not shuffled by group
+
+    width = F.col("_h") * BOX_WIDTH
+    placed = join_null_safe(vals, stats.select(*keys, "_h", "_min"), keys)
+    placed = placed.withColumn("_box", F.floor((F.col("_v") - F.col("_min")) / width))
+    placed = placed.select(*keys, "_box", ((F.col("_v") - F.col("_min")) / F.col("_h") - (F.col("_box") + 0.5) * BOX_WIDTH).alias("_u"))
+    placed = placed.withColumn("_w", F.exp(F.lit(-0.5) * F.col("_u") * F.col("_u")))
+    boxes = placed.groupBy(*keys, "_box").agg(
+        *[F.sum(F.col("_w") * F.pow("_u", F.lit(float(p)))).alias(f"_m{p}") for p in range(BOX_MOMENTS)]
+    )
+    points = join_null_safe(boxes, stats.select(*keys, "_h", "_min", "_lo", "_step"), keys).select(
+        "*", F.explode(F.sequence(F.lit(0), F.lit(grid - 1))).alias("_j")
+    )
+    middle = F.col("_min") + (F.col("_box") + 0.5) * width
+    points = points.withColumn("_z", (F.col("_lo") + F.col("_j").cast("double") * F.col("_step") - middle) / F.col("_h"))
+    z, series = F.col("_z"), F.lit(0.0)
+    for p in reversed(range(BOX_MOMENTS)):
+        series = series * z / F.lit(float(p + 1)) + F.col(f"_m{p}")
+    sums = points.groupBy(*keys, "_j").agg(F.sum(F.exp(F.lit(-0.5) * z * z) * series).alias("_k"))
     out = join_null_safe(sums, stats.select(*keys, "_n", "_h", "_lo", "_hi", "_step"), keys)
     x = F.when(F.col("_j") == grid - 1, F.col("_hi")).otherwise(
         F.col("_lo") + F.col("_j").cast("double") * F.col("_step")
@@ -143,58 +160,47 @@ def score_rate_grid(
 def correlation_matrix(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Pearson correlation of every ordered column pair on pairwise-complete rows.
 
-    Each row is unpivoted into its column pairs (upper triangle), and one
-    grouped aggregation per pair computes the centred co-moments with
-    map-side partial sums, so the shuffle carries one small row per pair and
-    partition.  Null, without an error, when fewer than two rows pair up or a
-    column is constant on them; the diagonal is 1 where defined.
+    All sums and products come from one matrix product that each task adds up over its rows: of the
+    values (0 where null), of their squares, and of marks for the known ones.  Null, without an error, when
+    fewer than two rows pair up or a column is constant on them; the diagonal is 1 where defined.  NaN counts
+    as null.  An empty table gives every pair, all null.
     """
     if cols is None:
         from pyspark.sql.types import NumericType
 
         cols = [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType)]
     cols = list(cols)
-    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
-    values = [F.col(c).cast("double") for c in cols]
-    entries = F.array(
-        *[
-            F.struct(F.lit(k).alias("p"), values[i].alias("x"), values[j].alias("y"))
-            for k, (i, j) in enumerate(pairs)
-        ]
-    )
-    long = df.select(F.explode(entries).alias("e")).select("e.p", "e.x", "e.y")
-    moments = long.groupBy("p").agg(
-        F.regr_count("y", "x").alias("n"),
-        F.regr_sxy("y", "x").alias("sxy"),
-        F.regr_sxx("y", "x").alias("sxx"),
-        F.regr_syy("y", "x").alias("syy"),
-    )
-    defined = (F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0)
-    first = F.array(*[F.lit(i) for i, _ in pairs])[F.col("p")]
-    second = F.array(*[F.lit(j) for _, j in pairs])[F.col("p")]
-    corr = F.when(first == second, F.lit(1.0)).otherwise(
-        F.try_divide(F.col("sxy"), F.sqrt(F.col("sxx") * F.col("syy")))
-    )
-    per_pair = moments.select(
-        first.alias("i"), second.alias("j"), F.when(defined, corr).alias("Correlation")
-    )
-    mirrored = per_pair.select(
-        F.explode(
-            F.array_distinct(
-                F.array(
-                    F.struct(F.col("i").alias("a"), F.col("j").alias("b")),
-                    F.struct(F.col("j").alias("a"), F.col("i").alias("b")),
-                )
-            )
-        ).alias("o"),
-        "Correlation",
-    )
-    names = F.array(*[F.lit(c) for c in cols])
-    return mirrored.select(
-        names[F.col("o.a")].alias("Column_X"),
-        names[F.col("o.b")].alias("Column_Y"),
-        F.col("Correlation").cast("double").alias("Correlation"),
-    )
+    values = df.select(*[F.nanvl(F.col(c).cast("double"), F.lit(None)).alias(f"c{i}") for i, c in enumerate(cols)])
+    # Rows with the same columns missing share their extremes, which tell exactly whether a column is constant.
+    known = F.array(*[F.col(c).isNotNull() for c in values.columns])
+    patterns = values.groupBy(known.alias("known")).agg(
+        F.array(*[F.min(c) for c in values.columns]).alias("low"), F.array(*[F.max(c) for c in values.columns]).alias("high")
+    )
+    pairs = patterns.select("*", F.explode(F.sequence(F.lit(0), F.lit(len(cols) - 1))).alias("i"))
+    pairs = pairs.select("*", F.explode(F.sequence(F.col("i"), F.lit(len(cols) - 1))).alias("j"))
+    both = pairs.filter(F.col("known")[F.col("i")] & F.col("known")[F.col("j")])
+    varying = both.groupBy("i", "j").agg(
+        *[F.min(F.col("low")[F.col(c)]).alias(f"low_{c}") for c in "ij"],
+        *[F.max(F.col("high")[F.col(c)]).alias(f"high_{c}") for c in "ij"],
+    ).filter("low_i < high_i and low_j < high_j")
+    defined = {(r["i"], r["j"]) for r in varying.collect()}  # at most one row per pair of columns
+
+    found = {}
+    if defined:
+        # Sums of squares keep their digits when the values lie around zero.
+        means = values.agg(*[F.avg(c) for c in values.columns]).first()
+        centred = [F.coalesce(F.col(c) - F.lit(m), F.lit(0.0)) for c, m in zip(values.columns, means, strict=True)]
+        known = [F.col(c).isNotNull().cast("double") for c in values.columns]
+        vectors = values.select(array_to_vector(F.array(*centred, *[x * x for x in centred], *known)).alias("v"))
+        product = RowMatrix(MLUtils.convertVectorColumnsFromML(vectors, "v")).computeGramianMatrix().toArray()
+        k = len(cols)
+        xy, x, xx, n = product[:k, :k], product[:k, 2 * k :], product[k : 2 * k, 2 * k :], product[2 * k :, 2 * k :]
+        for i, j in defined:
+            spread = (xx[i, j] - x[i, j] ** 2 / n[i, j]) * (xx[j, i] - x[j, i] ** 2 / n[i, j])
+            together = xy[i, j] - x[i, j] * x[j, i] / n[i, j]
+            found[i, j] = 1.0 if i == j else float(together / math.sqrt(spread)) if spread > 0 else None
+    rows = [(x, y, found.get((min(i, j), max(i, j)))) for i, x in enumerate(cols) for j, y in enumerate(cols)]
+    return df.sparkSession.createDataFrame(rows, "Column_X string, Column_Y string, Correlation double")
 
 
 def box_stats(

@@ -66,3 +66,19 @@ def test_approximate_group_median_within_rank_error(spark):
         assert r["Rows"] == sum(1 for k, _ in rows if k == g) and r["Known"] == len(known)
         rank = known.index(r["Median_Income"]) + 1
         assert abs(rank - (len(known) + 1) / 2) <= max(1, 0.001 * len(known)) + 1
+
+
+def test_correlations_pair_rows_by_their_known_values(spark):
+    rng = np.random.default_rng(8)
+    values = rng.normal(1e6, 1.0, (400, 4)) + rng.normal(size=(400, 1))
+    values[rng.random((400, 4)) < 0.3] = np.nan
+    values[:, 3] = np.where(np.isnan(values[:, 0]), values[:, 3], 7.0)  # constant wherever a is known
+    df = spark.createDataFrame(values.tolist(), "a double, b double, c double, d double").repartition(3)
+    found = {(r["Column_X"], r["Column_Y"]): r["Correlation"] for r in profiling.correlation_matrix(df).collect()}
+    assert len(found) == 16 and found["a", "d"] is None and found["d", "a"] is None and found["d", "d"] == 1.0
+    for i, j in ((0, 1), (0, 2), (1, 2), (1, 3), (2, 3)):
+        pair = values[~np.isnan(values[:, [i, j]]).any(axis=1)][:, [i, j]]
+        x, y = "abcd"[i], "abcd"[j]
+        assert found[x, y] == found[y, x] == pytest.approx(np.corrcoef(pair.T)[0, 1], rel=1e-9)
+    empty = profiling.correlation_matrix(df.limit(0)).collect()
+    assert len(empty) == 16 and all(r["Correlation"] is None for r in empty)
