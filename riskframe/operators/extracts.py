@@ -1,4 +1,4 @@
-"""Dated customer extracts: current rows, histories, segment migration and loan vintages.
+"""Dated customer extracts: current rows, histories, segment migration and alerts, loan vintages, spend forecasts.
 
 Extracts arrive repeated, corrected and late.  Every operator therefore decides by Extract_Date and
 then Extract_ID, never by the order of arrival; should two rows agree in both, the greater row counts, so
@@ -12,11 +12,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskframe.functions.features import SEGMENTS, debt_to_income, risk_segment
+from riskframe.functions.features import HIGH_RISK, LOW_RISK, MEDIUM_RISK, SEGMENTS, debt_to_income, risk_segment
 from riskframe.functions.numeric import half_up_ratio
+from riskframe.operators.order_stats import join_null_safe
 
 KEY, DAY, ARRIVAL = "Customer_ID", "Extract_Date", "Extract_ID"
 TRACKED = ["Branch", "Card_Type", "Loan_Status", "Customer_Churn"]
@@ -138,3 +139,70 @@ def loan_vintages(extracts: DataFrame) -> DataFrame:
     defaulted = F.coalesce(F.sum("_n").over(upto), F.lit(0))
     return grid.join(counts, ["Vintage", "Months_Since"], "left").select("Vintage", "Months_Since", "Borrowers", defaulted.alias("Defaulted")).withColumn(
         "Default_Rate_Pct", half_up_ratio(F.col("Defaulted") * 100, F.col("Borrowers"), 2))
+
+
+def risk_states(extracts: DataFrame) -> DataFrame:
+    """The risk segment of each customer and day, with the Extract_ID that it comes from."""
+    return one_per_day(extracts.select(KEY, DAY, ARRIVAL, risk_segment(dti=debt_to_income()).alias("Risk_Segment")))
+
+
+def risk_alerts(states: DataFrame) -> DataFrame:
+    """The days on which a customer's segment is worse than on the day known before; unknown segments are passed over."""
+    worse = F.array(*map(F.lit, [LOW_RISK, MEDIUM_RISK, HIGH_RISK]))
+    known = states.withColumn("_rank", F.array_position(worse, F.col("Risk_Segment"))).filter("_rank > 0")
+    before = F.lag("_rank").over(Window.partitionBy(KEY).orderBy(DAY))
+    return known.withColumn("_before", before).filter("_rank > _before").select(
+        KEY, DAY, ARRIVAL, worse[F.col("_before").cast("int") - 1].alias("From_Segment"), F.col("Risk_Segment").alias("To_Segment"))
+
+
+def branch_spend(extracts: DataFrame) -> DataFrame:
+    """Monthly spend of each branch's customers at every month's end: Branch, Month, Months_Ago (from the latest), Spend.
+
+    A customer missing from a month's extract counts with the last row before it, and not at all once
+    churned.  Such months get no rows: spend is added where a stay begins and taken away where it ends.
+    """
+    rows = month_end_rows(extracts, ["Branch", "Customer_Churn", "Avg_Monthly_Spend"])
+    until = F.lead("Month").over(Window.partitionBy(KEY).orderBy("Month"))
+    stays = rows.withColumn("_until", until).filter("Customer_Churn = 0")
+    spend = F.coalesce(F.col("Avg_Monthly_Spend").cast("decimal(20,2)"), F.lit(0))
+    changes = stays.select("Branch", F.explode(F.array(
+        F.struct(F.col("Month"), spend.alias("_change")), F.struct(F.col("_until").alias("Month"), (-spend).alias("_change")))).alias("_end"))
+    changes = changes.select("Branch", "_end.*").filter("Month is not null").groupBy("Branch", "Month").agg(F.sum("_change").alias("_change"))
+    calendar = months(dated(extracts))
+    first, latest = calendar.agg(F.min("Month")).scalar(), calendar.agg(F.max("Month")).scalar()
+    grid = changes.select("Branch").distinct().select("Branch", F.explode(F.sequence(first, latest, F.expr("interval 1 month"))).alias("Month"))
+    running = F.sum("_change").over(Window.partitionBy("Branch").orderBy("Month"))
+    return join_null_safe(grid, changes, ["Branch", "Month"], "left").select(
+        "Branch", "Month", _months_between(latest, F.col("Month")).alias("Months_Ago"), F.coalesce(running, F.lit(0)).cast("double").alias("Spend"))
+
+
+def spend_forecast(extracts: DataFrame, ahead: int = 3) -> DataFrame:
+    """Spend of each branch in the months to come, by the method that would have predicted its past months best.
+
+    Last repeats the last month, Average the mean of the last three, Trend follows the least-squares line
+    through all months, but not below zero.  Error is the mean absolute error over all months but the first,
+    each predicted from those before it.  Equal errors go to the method named first.
+    """
+    time, spend = -F.col("Months_Ago"), F.col("Spend")
+    by_month = Window.partitionBy("Branch").orderBy("Month")
+    earlier, recent = by_month.rowsBetween(Window.unboundedPreceding, -1), by_month.rowsBetween(-3, -1)
+
+    def trend(intercept: Column, slope: Column, at: Column, single: Column) -> Column:
+        return F.greatest(F.coalesce(intercept + slope * at, single), F.lit(0.0))
+
+    line = trend(F.regr_intercept(spend, time).over(earlier), F.regr_slope(spend, time).over(earlier), time, F.lag("Spend").over(by_month))
+    guesses = {"Last": F.lag("Spend").over(by_month), "Average": F.avg("Spend").over(recent),
+               "Trend": F.when(F.lag("Spend").over(by_month).isNotNull(), line)}
+    tried = branch_spend(extracts).withColumns({f"_{m}": F.abs(g - spend) for m, g in guesses.items()})
+    found = tried.groupBy("Branch").agg(
+        *[F.avg(f"_{m}").alias(f"_{m}") for m in guesses],
+        F.max("Month").alias("_latest"), F.max_by("Spend", "Month").alias("_spend_now"), F.avg(F.when(F.col("Months_Ago") < 3, spend)).alias("_mean"),
+        F.regr_intercept(spend, time).alias("_intercept"), F.regr_slope(spend, time).alias("_slope"))
+    bound = F.least(*[F.col(f"_{m}") for m in guesses]) * (1 + 1e-9)
+    method = F.coalesce(*[F.when(F.col(f"_{m}") <= bound, F.lit(m)) for m in guesses], F.lit("Last"))
+    found = found.withColumn("Method", method).withColumn("_step", F.explode(F.sequence(F.lit(1), F.lit(ahead))))
+    line = trend(F.col("_intercept"), F.col("_slope"), F.col("_step"), F.col("_spend_now"))
+    return found.select(
+        "Branch", F.add_months("_latest", F.col("_step")).alias("Month"), "Method",
+        F.coalesce(*[F.when(F.col("Method") == m, F.col(f"_{m}")) for m in guesses]).alias("Error"),
+        F.when(F.col("Method") == "Last", F.col("_spend_now")).when(F.col("Method") == "Average", F.col("_mean")).otherwise(line).alias("Forecast"))

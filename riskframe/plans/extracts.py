@@ -52,6 +52,11 @@ def loan_vintages(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.loan_vintages(_extracts(spark, data_dir))
 
 
+def spend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each branch's customer spend in the next three months, by the method that fitted its past best."""
+    return ops.spend_forecast(_extracts(spark, data_dir))
+
+
 # Reference SQL (DuckDB dialect).
 
 CURRENT_CUSTOMER_TABLE_SQL = """
@@ -119,3 +124,46 @@ LEFT JOIN loans l ON l.Customer_ID = f.Customer_ID AND l.Default_Risk = 1
   AND date_diff('month', g.Vintage, l.Extract_Date) <= g.Months_Since
 GROUP BY 1, 2, 3
 """
+
+RISK_ALERTS_SQL = f"""
+WITH {_DAILY},
+graded AS (
+  SELECT *, CASE WHEN Credit_Score >= 750 AND ratio < 0.3e0 THEN 1 WHEN Credit_Score >= 650 AND ratio < 0.5e0 THEN 2
+                 WHEN Credit_Score < 650 OR ratio >= 0.5e0 THEN 3 END AS grade
+  FROM (SELECT *, CASE WHEN Income > 0 THEN 12.0e0 * EMI / Income ELSE 0.0e0 END AS ratio FROM daily)),
+steps AS (
+  SELECT *, lag(grade) OVER (PARTITION BY Customer_ID ORDER BY Extract_Date) AS earlier FROM graded WHERE grade IS NOT NULL)
+SELECT Customer_ID, Extract_Date, Extract_ID,
+       ['Low Risk', 'Medium Risk', 'High Risk'][earlier] AS From_Segment, ['Low Risk', 'Medium Risk', 'High Risk'][grade] AS To_Segment
+FROM steps WHERE grade > earlier
+"""
+
+# One row per customer and month, and one per pair of months, which the job itself avoids.
+SPEND_FORECAST_SQL = """
+WITH dated AS (SELECT * FROM bank_extracts WHERE Extract_Date IS NOT NULL),
+months AS (
+  SELECT CAST(m AS DATE) AS Month, row_number() OVER (ORDER BY m) AS t
+  FROM (SELECT unnest(generate_series(date_trunc('month', MIN(Extract_Date)), date_trunc('month', MAX(Extract_Date)), INTERVAL 1 MONTH)) AS m FROM dated)),
+held AS (
+  SELECT t, Customer_ID, arg_max({'b': Branch, 'c': Customer_Churn, 's': COALESCE(Avg_Monthly_Spend, 0)}, row(Extract_Date, Extract_ID)) AS r
+  FROM months JOIN dated ON Extract_Date < Month + INTERVAL 1 MONTH GROUP BY ALL),
+sums AS (SELECT r.b AS Branch, t, SUM(CAST(r.s AS DECIMAL(20, 2))) AS v FROM held WHERE r.c = 0 GROUP BY ALL),
+series AS (
+  SELECT b.Branch, m.t, CAST(COALESCE(v, 0) AS DOUBLE) AS v
+  FROM (SELECT DISTINCT Branch FROM sums) b CROSS JOIN months m LEFT JOIN sums s ON s.Branch IS NOT DISTINCT FROM b.Branch AND s.t = m.t),
+targets AS (SELECT t, t AS upto FROM months WHERE t > 1 UNION ALL SELECT MAX(t) + k, MAX(t) + 1 FROM months, range(1, 4) r(k) GROUP BY k),
+guesses AS (
+  SELECT Branch, g.t, arg_max(v, s.t) AS Last, AVG(v) FILTER (s.t >= upto - 3) AS Average,
+         greatest(0, CASE WHEN COUNT(*) = 1 THEN MAX(v) ELSE regr_intercept(v, s.t) + regr_slope(v, s.t) * g.t END) AS Trend
+  FROM series s JOIN targets g ON s.t < upto GROUP BY Branch, g.t, upto),
+errors AS (
+  SELECT s.Branch, AVG(abs(Last - v)) AS l, AVG(abs(Average - v)) AS a, AVG(abs(Trend - v)) AS r
+  FROM series s LEFT JOIN guesses g ON g.Branch IS NOT DISTINCT FROM s.Branch AND g.t = s.t GROUP BY 1),
+chosen AS (
+  SELECT *, CASE WHEN l IS NULL OR l <= least(l, a, r) * (1 + 1e-9) THEN 'Last' WHEN a <= least(l, a, r) * (1 + 1e-9) THEN 'Average' ELSE 'Trend' END AS Method
+  FROM errors)
+SELECT c.Branch, CAST((SELECT MIN(Month) FROM months) + to_months(CAST(g.t - 1 AS INTEGER)) AS DATE) AS Month, Method,
+       CASE Method WHEN 'Last' THEN l WHEN 'Average' THEN a ELSE r END AS Error,
+       CASE Method WHEN 'Last' THEN Last WHEN 'Average' THEN Average ELSE Trend END AS Forecast
+FROM chosen c JOIN guesses g ON g.Branch IS NOT DISTINCT FROM c.Branch WHERE g.t > (SELECT MAX(t) FROM months)
+"""

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.operators import constraints, reports, sampling, trends
+from riskframe.operators import conform, constraints, reports, sampling, trends
 from riskframe.operators.order_stats import percent_rank_column
 from riskframe.functions.features import credit_tier as credit_tier_expr
 from riskframe.schema import RELATIONS
+from riskframe.session import output_dir
 from riskframe.sources.tables import read_relations, read_table
+from riskframe.sources.versions import VersionedTable
 
 
 def riskiest_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,6 +94,13 @@ def inject_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return sampling.inject_duplicates(customers, 0.005, key="Customer_ID", seed=42)
 
 
+def conform_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the customer table with standard categories, and a quarantine table of the values that match none."""
+    customers = read_table(spark, data_dir, "bank_customers")
+    VersionedTable(spark, output_dir(spark, "unmatched_categories")).replace(conform.unmatched_values(customers))
+    return VersionedTable(spark, output_dir(spark, "conformed_customers")).replace(conform.conform_customers(customers))
+
+
 # Reference SQL (DuckDB dialect) over the relational tables.
 
 CHECK_CONSTRAINTS_SQL = """

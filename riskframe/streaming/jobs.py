@@ -1,4 +1,4 @@
-"""The four streaming jobs: daily spend, deduplication, quarantine, branch report."""
+"""The streaming jobs: daily spend, deduplication, quarantine, branch report, risk alerts."""
 
 from __future__ import annotations
 
@@ -8,7 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DecimalType, StructType
 
 from riskframe.functions.numeric import half_up_ratio
-from riskframe.schema import LOANS_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
+from riskframe.operators import extracts
+from riskframe.schema import EXTRACTS_SCHEMA, LOANS_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
 from riskframe.sources.versions import VersionedTable
 
 DATE, SPEND = "Last_Transaction_Date", "Avg_Monthly_Spend"
@@ -190,6 +191,37 @@ def branch_report(sizes: DataFrame, per_branch: DataFrame) -> DataFrame:
     )
 
 
+def risk_alert_stream(
+    spark: SparkSession,
+    source: str,
+    table: str,
+    states: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Alerts for customers whose risk segment gets worse, kept in the versioned table ``table`` as dated extracts arrive.
+
+    The segments of all customers and days so far are appended to the folder ``states``.  A batch
+    rebuilds the alerts of its own customers from there, so a late or corrected row adds, changes or
+    withdraws alerts however late it is.  A batch repeated after a stop appends rows that count once.
+    """
+    rows = file_stream(spark, source, EXTRACTS_SCHEMA, max_files_per_trigger)
+    target = VersionedTable(spark, table)
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        found = extracts.risk_states(batch)
+        found.write.mode("append").parquet(states)
+        arrived = extracts.dated(batch).select(extracts.KEY).distinct()
+        known = spark.read.schema(found.schema).parquet(states).join(arrived, extracts.KEY, "left_semi")
+        alerts = extracts.risk_alerts(extracts.one_per_day(known))
+        if target.exists():
+            alerts = alerts.unionByName(target.read().join(arrived, extracts.KEY, "left_anti"))
+        target.replace(alerts)
+
+    return _start(rows.writeStream.foreachBatch(update), checkpoint, available_now)
+
+
 # Reference SQL (DuckDB dialect): the reason each raw row gets on arrival.
 QUARANTINE_SQL = """
 SELECT Customer_ID,

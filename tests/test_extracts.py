@@ -92,3 +92,20 @@ def test_months_without_extracts_keep_the_segment(spark):
     assert found == {(2, low, low): (1, 100.0), (3, low, low): (1, 100.0), (3, medium, medium): (1, 100.0), (4, low, high): (1, 100.0), (4, medium, medium): (1, 100.0)}
     empty = spark.createDataFrame([], EXTRACTS_SCHEMA)
     assert extracts.risk_migration(empty).count() == extracts.loan_vintages(empty).count() == 0
+
+
+def test_forecast_takes_the_method_that_fitted_the_past(spark):
+    # made up: one branch grows by 10 a month, one jumps up and down, one has a single month of customers who then leave
+    def row(month, who, branch, spend, churned=0):
+        values = {"Extract_ID": month, "Extract_Date": dt.date(2026, month, 15), "Customer_ID": who, "Branch": branch, "Avg_Monthly_Spend": spend, "Customer_Churn": churned}
+        return tuple(values.get(f.name) for f in EXTRACTS_SCHEMA.fields)
+
+    rows = [row(m, "a", "Grows", 10.0 * m) for m in range(1, 7)] + [row(m, "b", None, 100.0 * (m % 2)) for m in range(1, 7)]
+    rows += [row(1, "c", "Left", 50.0), row(2, "c", "Left", 50.0, churned=1)]
+    found = {(r["Branch"], r["Month"].month): (r["Method"], r["Forecast"]) for r in extracts.spend_forecast(spark.createDataFrame(rows, EXTRACTS_SCHEMA)).collect()}
+    assert len(found) == 9 and {m for _, m in found} == {7, 8, 9}
+    assert [found["Grows", m] for m in (7, 8, 9)] == [("Trend", pytest.approx(10.0 * m)) for m in (7, 8, 9)]
+    assert found["Left", 9] == ("Last", 0.0) and found[None, 7][0] != "Last"
+    single = extracts.spend_forecast(spark.createDataFrame(rows[:1], EXTRACTS_SCHEMA)).collect()
+    assert [(r["Method"], r["Error"], r["Forecast"]) for r in single] == [("Last", None, 10.0)] * 3
+    assert extracts.spend_forecast(spark.createDataFrame([], EXTRACTS_SCHEMA)).count() == 0

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from riskframe.operators import cleaning as cleaning_ops
-from riskframe.operators import reports
+from riskframe.operators import conform, reports
 from riskframe.plans import cleaned, extracts, files, portfolio, relational, wide
 from riskframe.streaming import jobs
 
@@ -65,6 +65,8 @@ CASES = {
     "customer_history": (extracts.customer_history, extracts.CUSTOMER_HISTORY_SQL),
     "risk_migration": (extracts.risk_migration, extracts.RISK_MIGRATION_SQL),
     "loan_vintages": (extracts.loan_vintages, extracts.LOAN_VINTAGES_SQL),
+    "spend_forecast": (extracts.spend_forecast, extracts.SPEND_FORECAST_SQL),
+    "conform_customers": (relational.conform_customers, conform.CONFORM_CUSTOMERS_SQL),
     "customer_360": (portfolio.customer_360, portfolio.CUSTOMER_360_SQL),
     "dashboard_kpis": (portfolio.dashboard_kpis, portfolio.DASHBOARD_KPIS_SQL),
     "feature_drift": (portfolio.feature_drift, portfolio.FEATURE_DRIFT_SQL),

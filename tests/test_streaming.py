@@ -6,12 +6,15 @@ import os
 
 from pyspark.sql import functions as F
 
-from riskframe.operators import cleaning, reports, trends
+from riskframe.operators import cleaning, extracts, reports, trends
+from riskframe.plans.extracts import RISK_ALERTS_SQL
 from riskframe.schema import RAW_COLUMNS
 from riskframe.sources.tables import read_table
 from riskframe.sources.versions import VersionedTable
 from riskframe.streaming import jobs
 
+from .sql_compare import compare, duck
+
 
 def _land_in_waves(df, folder, waves=2):
     """Append ``df`` in waves; a per-row random split lets copies of a row arrive late."""
@@ -66,3 +69,16 @@ def test_branch_report_stream_equals_batch(spark, small_dir, tmp_path):
     got = sorted(map(tuple, VersionedTable(spark, table).read().collect()), key=str)
     want = sorted(map(tuple, reports.branch_default_rates(customers, loans).collect()), key=str)
     assert got == want
+
+
+def test_risk_alerts_equal_those_of_all_rows_at_once(spark, small_dir, tmp_path):
+    rows = read_table(spark, small_dir, "bank_extracts")
+    source, table, states, cp = (str(tmp_path / x) for x in ("in", "out", "states", "cp"))
+    for wave in _land_in_waves(rows, source):
+        jobs.risk_alert_stream(spark, source, table, states, cp, max_files_per_trigger=1).awaitTermination()
+        if wave == 0:  # as after a stop before the batch was marked as done
+            jobs.risk_alert_stream(spark, source, table, states, f"{cp}-again", max_files_per_trigger=1).awaitTermination()
+    got = VersionedTable(spark, table).read()
+    assert got.count() > 0
+    assert not compare(got, duck(small_dir), RISK_ALERTS_SQL)
+    assert extracts.risk_alerts(extracts.risk_states(rows)).exceptAll(got).count() == 0
