@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pytest
 
+from riskframe.operators import order_stats
 from riskframe.operators.order_stats import exact_quantiles, percent_rank_column
 
 
@@ -77,3 +78,16 @@ def test_quantiles_of_small_example(spark, per_bucket):
     row = exact_quantiles(df, "v", [0.01, 0.99], rows_per_bucket=per_bucket).collect()[0]
     assert row["q0"] == pytest.approx(1.04)
     assert row["q1"] == pytest.approx(96.16)
+
+
+def test_quantiles_of_large_columns_rank_few_values(spark, monkeypatch):
+    rng = np.random.default_rng(11)
+    x = np.concatenate([rng.normal(size=20_000), np.full(5_000, 0.25), rng.integers(0, 3, 5_000), [np.inf, -np.inf]])
+    rows = spark.createDataFrame([(float(v), float(-v)) for v in x] + [(None, None)] * 900, "v double, w double")
+    ranked, rank_values = [], order_stats.rank_values
+    monkeypatch.setattr(order_stats, "ROWS_TO_BRACKET", 5_000, raising=False)
+    monkeypatch.setattr(order_stats, "rank_values", lambda df, *a, **k: ranked.append(df.distinct().count()) or rank_values(df, *a, **k))
+    found = order_stats.quantile_values(rows, {"v": [0.01, 0.5, 0.52, 0.99], "w": [0.3]})
+    assert found["v"] == pytest.approx([_interp(x, p) for p in (0.01, 0.5, 0.52, 0.99)], rel=1e-12)
+    assert found["w"] == pytest.approx([_interp(-x, 0.3)], rel=1e-12)
+    assert ranked[0] < 1_000
