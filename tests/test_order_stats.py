@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import bisect
+import math
 import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from riskframe.operators import order_stats
 from riskframe.operators.order_stats import exact_quantiles, percent_rank_column
@@ -91,3 +94,22 @@ def test_quantiles_of_large_columns_rank_few_values(spark, monkeypatch):
     assert found["v"] == pytest.approx([_interp(x, p) for p in (0.01, 0.5, 0.52, 0.99)], rel=1e-12)
     assert found["w"] == pytest.approx([_interp(-x, 0.3)], rel=1e-12)
     assert ranked[0] < 1_000
+
+
+def test_ranges_of_many_edges_match_a_direct_search(spark):
+    edges = [-math.inf, *(i / 8 for i in range(-2000, 2000)), math.inf]
+    values = [None, math.nan, math.inf, -math.inf, -0.0, 0.0, 0.125, 0.1, -250.0, -251.0, 249.875, 1e9]
+    rows = spark.createDataFrame([(v,) for v in values], "v double")
+    found = order_stats.with_ranges(rows, {"v": edges}).collect()
+    expected = [None if v is None else len(edges) if math.isnan(v) else bisect.bisect_right(edges, v) for v in values]
+    # SQL places NaN above every edge, infinity included.
+    assert [r["_range_v"] for r in found] == expected
+
+
+def test_many_quantiles_of_a_large_column_are_exact(spark):
+    n, probs = 300_000, [i / 64 for i in range(1, 64)]
+    u = F.xxhash64("id") / F.lit(2.0**63)
+    rows = spark.range(n).select(F.when(F.col("id") % 3 == 0, 0.25).otherwise(u).alias("v"), (u * u * u).alias("w"))
+    found = order_stats.quantile_values(rows, {"v": probs, "w": probs})
+    for column, values in rows.toPandas().items():
+        assert found[column] == pytest.approx(np.quantile(values, probs), rel=1e-12, abs=1e-15)
