@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.llm.common import Stage, fold, table
-from riskframe.llm.word_trees import row_sums, word_log_probabilities
+from riskframe.llm.word_trees import logistic, word_log_probabilities
 from riskframe.llm.words import WordHasher, text_blocks
 
 FOLDS, HELD_OUT = 7, 2
@@ -184,15 +184,17 @@ class LanguageModel:
 
 
 def _step(weights: np.ndarray, slopes: np.ndarray, rows: np.ndarray, gradients: np.ndarray) -> None:
-    """Move the rows of weights that have gradients, each number by its own rate."""
+    """Move the rows of weights that have gradients (a line per column of the weights), each number by its own rate."""
     met = np.zeros(len(weights), bool)
     met[rows] = True
     at = np.flatnonzero(met)
     slot = np.empty(len(weights), np.int64)
     slot[at] = np.arange(len(at))
-    step = (row_sums(slot[rows], len(at), gradients) / BATCH**0.5).astype(np.float32)
-    slopes[at] += step * step
-    weights[at] -= RATE * step / np.sqrt(slopes[at] + 1e-6)
+    slots = slot.take(rows)
+    step = (np.stack([np.bincount(slots, column, len(at)) for column in gradients], 1) / BATCH**0.5).astype(np.float32)
+    moved = slopes.take(at, 0) + step * step
+    slopes[at] = moved
+    weights[at] -= RATE * step / np.sqrt(moved + 1e-6)
 
 
 def learn(model: LanguageModel, weights: np.ndarray, slopes: np.ndarray, units: np.ndarray, contexts: np.ndarray, rng: np.random.Generator) -> None:
@@ -202,16 +204,16 @@ def learn(model: LanguageModel, weights: np.ndarray, slopes: np.ndarray, units:
     for at in range(0, len(units), BATCH):
         u, c = units[at : at + BATCH], contexts[at : at + BATCH]
         noise = np.minimum(np.searchsorted(upto, rng.random(NOISE)), len(upto) - 1)
-        seen = context[c]
+        seen, own, drawn = context.take(c, 0), output.take(u, 0), output.take(noise, 0)
         q = np.ones((len(u), WIDTH + 1), np.float32)
         q[:, :-1] = np.einsum("ikj,kj->ij", seen, scale)
-        true = 1 / (1 + np.exp(-np.clip(np.einsum("ij,ij->i", q, output[u]) - log_noise[u], -30, 30))) - 1
-        false = 1 / (1 + np.exp(-np.clip(q @ output[noise].T - log_noise[noise], -30, 30)))
-        g_q = (true[:, None] * output[u] + false @ output[noise])[:, :-1]
+        true = logistic(np.einsum("ij,ij->i", q, own) - log_noise[u]) - 1
+        false = logistic(q @ drawn.T - log_noise[noise])
+        g_q = (true[:, None] * own + false @ drawn)[:, :-1]
         g_scale = np.einsum("ij,ikj->kj", g_q, seen)
-        _step(output, s_output, np.concatenate([u, noise]), np.concatenate([true[:, None] * q, false.T @ q]))
-        _step(context, s_context, c.ravel(), (g_q[:, None] * scale).reshape(-1, WIDTH))
-        _step(scale, s_scale, np.arange(CONTEXT), g_scale)
+        _step(output, s_output, np.concatenate([u, noise]), np.concatenate([true * q.T, (false.T @ q).T], 1))
+        _step(context, s_context, c.T.ravel(), (scale.T[:, :, None] * g_q.T[:, None]).reshape(WIDTH, -1))
+        _step(scale, s_scale, np.arange(CONTEXT), g_scale.T)
 
 
 def train_language_model(texts: DataFrame, counts: DataFrame) -> tuple[LanguageModel, int]:
@@ -239,7 +241,7 @@ def train_language_model(texts: DataFrame, counts: DataFrame) -> tuple[LanguageM
             for batch in batches:
                 for _, tokens, kinds, ends in _tokens(batch.column("text"), hasher):
                     mixed = rng.permutation(len(tokens))
-                    learn(model, weights, slopes, model.numbers(model.top, tokens, kinds)[mixed], model.contexts(tokens, kinds, ends)[mixed], rng)
+                    learn(model, weights, slopes, model.numbers(model.top, tokens, kinds).take(mixed), model.contexts(tokens, kinds, ends).take(mixed, 0), rng)
                     learned += len(tokens)
             if learned:
                 cuts = range(0, len(weights), WEIGHTS_AVERAGED_AT_ONCE)

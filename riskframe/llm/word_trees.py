@@ -9,14 +9,12 @@ from __future__ import annotations
 
 import numpy as np
 
-#: How strongly the weights of a decision are held at 0, in positions, and the steps that fit them.
-PULL, STEPS = 30.0, 2
+#: How strongly the weights of a decision are held at 0, in positions.
+PULL = 30.0
 
 
-def row_sums(rows: np.ndarray, n: int, values: np.ndarray) -> np.ndarray:
-    """Sum the rows of values that belong to each of n numbers."""
-    width = values.shape[1]
-    return np.bincount((rows[:, None] * width + np.arange(width)).ravel(), values.ravel(), n * width).reshape(n, width)
+def logistic(x: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
 def _standardised(learned: np.ndarray, scored: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -34,6 +32,30 @@ def _passing(rows: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.nd
     return np.arange(len(decision)) + np.repeat(rows[low] - np.cumsum(n) + n, n), decision
 
 
+def _sums_before(x: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """For each word and the end, the sum of x (a line per component) over all positions of the words before it."""
+    by_word = np.stack([np.add.reduceat(component, rows[:-1], dtype=float) for component in x], 1)
+    return np.concatenate([np.zeros((1, len(x))), np.cumsum(by_word, 0)])
+
+
+def _fitted(x: np.ndarray, rows: np.ndarray, before: np.ndarray, start: np.ndarray, low: np.ndarray, middle: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """Weights of the decisions between the words from low and those from middle up to high, after two Newton steps.
+
+    Before the first step all positions of a decision have the same probability, so it needs only the sums of its two sides.
+    """
+    n, p = rows[high] - rows[low], logistic(start)
+    slope = before[high] - before[middle] - p[:, None] * (before[high] - before[low])
+    weights = (slope / (n * (p * (1 - p)).astype(float) + PULL)[:, None]).astype(np.float32)
+    here, decision = _passing(rows, low, high)
+    seen, logit = x.take(here, 1), start[decision]
+    for component, weight in zip(seen, weights.T, strict=True):
+        logit += component * weight[decision]
+    p, first = logistic(logit), np.cumsum(n) - n
+    missed = (here >= rows[middle][decision]) - p
+    slope = np.stack([np.add.reduceat(component * missed, first, dtype=float) for component in seen], 1) - PULL * weights
+    return weights + (slope / (np.add.reduceat(p * (1 - p), first, dtype=float) + PULL)[:, None]).astype(np.float32)
+
+
 def word_log_probabilities(learned: np.ndarray, contexts: np.ndarray, scored: np.ndarray, after: np.ndarray) -> tuple[np.ndarray, int]:
     """Natural log-probability of each scored word after its context among the learned words.
 
@@ -52,8 +74,9 @@ def word_log_probabilities(learned: np.ndarray, contexts: np.ndarray, scored: np
     x, z = _standardised(contexts, after[known])
     leaf, goal = place[kind], place[at[known]]
     order, turn = np.argsort(leaf, kind="stable"), np.argsort(goal, kind="stable")
-    x, z, leaf, goal, known = x[order], z[turn], leaf[order], goal[turn], known[turn]
+    x, z, leaf, goal, known = np.ascontiguousarray(x[order].T), z[turn], leaf[order], goal[turn], known[turn]
     rows, asked = (np.searchsorted(v, np.arange(len(words) + 1)) for v in (leaf, goal))
+    before = _sums_before(x, rows)
     mass = np.concatenate([[0], np.cumsum(counts[by_count] + 1)])
     total = np.zeros(len(known))
     low, high = np.array([0]), np.array([len(words)])
@@ -62,15 +85,9 @@ def word_log_probabilities(learned: np.ndarray, contexts: np.ndarray, scored: np
         middle = np.clip(np.searchsorted(mass, (mass[low] + mass[high]) / 2), low + 1, high - 1)
         share = (mass[high] - mass[middle]) / (mass[high] - mass[low])
         start = np.log(share / (1 - share)).astype(np.float32)
-        here, decision = _passing(rows, low, high)
-        seen, right = x[here], leaf[here] >= middle[decision]
-        weights = np.zeros((len(low), x.shape[1]), np.float32)
-        for _ in range(STEPS):
-            p = 1 / (1 + np.exp(-np.clip(start[decision] + np.einsum("ij,ij->i", seen, weights[decision]), -30, 30)))
-            slope = row_sums(decision, len(low), seen * (right - p)[:, None].astype(np.float32)) - PULL * weights
-            weights += (slope / (np.bincount(decision, p * (1 - p), len(low)) + PULL)[:, None]).astype(np.float32)
+        weights = _fitted(x, rows, before, start, low, middle, high)
         here, decision = _passing(asked, low, high)
-        logit = start[decision] + np.einsum("ij,ij->i", z[here], weights[decision]).astype(float)
+        logit = start[decision] + np.einsum("ij,ij->i", z.take(here, 0), weights.take(decision, 0)).astype(float)
         total[here] -= np.logaddexp(0, np.where(goal[here] >= middle[decision], -logit, logit))
         low, high = np.column_stack([low, middle]).ravel(), np.column_stack([middle, high]).ravel()
     out[known] = total
