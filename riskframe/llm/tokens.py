encode_documents: encode and decode byte-level tokens by rank

Symptom: Encoding all documents and decoding them again kept the Python workers busy for about 750 CPU seconds per GB.
Evidence: In a profile of one process, splitting texts into words, looking each one up and encoding the new ones took four fifths of the time, decoding the rest. The rank-based library encodes the same vocabulary three to four times faster.
Fix: For plain byte-level tokenizers, chunks are encoded and decoded with tiktoken, built from the same tokenizer file. Chunks are still cut by content and reused. Other tokenizers and very long stretches without a boundary keep the old way.
Effect: at 0.6 GB of input CPU 673 -> 364 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 54 -> 27 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 6113 -> 2641 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 134 -> 59 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 316 -> 189 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 26 -> 14 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -9,10 +9,12 @@ space that follows anything else: these tokenizers never join the two sides.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from array import array
 from collections.abc import Iterable, Iterator
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +23,9 @@ from pyspark.sql import functions as F
 
 from riskframe.llm.common import table
 
+if TYPE_CHECKING:
+    import tiktoken
+
 #: White space as the tokenizers' patterns see it (Unicode's White_Space property).
 SPACE = r"\t-\r \x85\xa0  -     　"
 #: Words with the white space before them. A stop or comma after a letter starts a piece of its own.
@@ -31,6 +36,10 @@ _LAST_SAFE = re.compile(f".*(?<=[^{SPACE}])(?=[{SPACE}])", re.DOTALL)
 CUT_BITS = 9
 #: Cached pieces, and characters in cached chunks, after which a cache starts anew.
 PIECES_KEPT, CHARACTERS_KEPT = 200_000, 5_000_000
+#: How byte-level tokenizers split a text before they merge bytes.
+BYTE_LEVEL = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: Characters up to which a text is split by that pattern at once; the search may give up on longer runs of white space.
+SPLIT_AT_ONCE = 100_000
 
 
 def content_cuts(text: str) -> list[int]:
@@ -43,6 +52,33 @@ def content_cuts(text: str) -> list[int]:
     return (np.flatnonzero(rolled >> np.uint32(32 - CUT_BITS) == 0) + 16).tolist()
 
 
+def ranked_encoding(definition: str) -> tiktoken.Encoding | None:
+    """The tokenizer as ranks of byte strings, which encode several times faster.
+
+    This needs a plain byte-level BPE whose tokens are numbered in the order of their merges; others give None.
+    """
+    parts = json.loads(definition)
+    model, split, added = parts["model"], parts["pre_tokenizer"] or {}, parts["added_tokens"]
+    if (parts["normalizer"] or parts["post_processor"] or model.get("type") != "BPE" or (parts["decoder"] or {}).get("type") != "ByteLevel"
+            or split.get("type") != "ByteLevel" or split["add_prefix_space"] or not split.get("use_regex", True)
+            or any(model.get(k) for k in ("dropout", "unk_token", "continuing_subword_prefix", "end_of_word_suffix", "byte_fallback", "ignore_merges"))
+            or any(t["single_word"] or t["lstrip"] or t["rstrip"] for t in added)):
+        return None
+    special = {t["content"]: t["id"] for t in added}
+    vocabulary = {token: i for token, i in model["vocab"].items() if token not in special}
+    merged = [vocabulary["".join(m.split(" ") if isinstance(m, str) else m)] for m in model["merges"]]
+    if len(merged) + 256 != len(vocabulary) or any(a >= b for a, b in zip(merged, merged[1:], strict=False)):
+        return None
+    import tiktoken
+
+    # The vocabulary writes each byte as a printable character.
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in printable]
+    byte = {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(others)}
+    ranks = {bytes(map(byte.__getitem__, token)): i for token, i in vocabulary.items()}
+    return tiktoken.Encoding("ranked", pat_str=BYTE_LEVEL, mergeable_ranks=ranks, special_tokens=special)
+
+
 class Encoder:
     """Encodes whole texts with one tokenizer, as `encode(text, add_special_tokens=False)` does."""
 
@@ -53,17 +89,26 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self._ranked = ranked_encoding(definition)
         self._pieces: dict[str, bytes] = {}
         self._chunks: dict[str, tuple[str, bytes, str]] = {}
         self._kept = 0
 
     def _encoded(self, texts: list[str]) -> list[bytes]:
         """Ids (little-endian, 4 bytes each) of texts that start and end at safe boundaries."""
+        if self._ranked is None:
+            return self._by_pieces(texts)
+        return [
+            self._by_pieces([t])[0] if len(t) > SPLIT_AT_ONCE else array("I", self._ranked.encode(t, allowed_special="all")).tobytes()
+            for t in texts]
+
+    def _by_pieces(self, texts: list[str]) -> list[bytes]:
+        """As `_encoded`, for any of these tokenizers: each different piece is encoded once."""
         split = [_PIECES.findall(t) for t in texts]
         if len(self._pieces) > PIECES_KEPT:
             self._pieces = {}
         known = self._pieces
-        new = list({p: None for pieces in split for p in pieces if p not in known})
+        new = list(set().union(*split).difference(known))
         for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
             known[piece] = array("I", found.ids).tobytes()
         return [b"".join(map(known.__getitem__, pieces)) for pieces in split]
@@ -95,7 +140,9 @@ class Encoder:
         return [b"".join(next(joins) if chunk is None else self._chunks[chunk][1] for _, chunk in parts) for parts in plans]
 
     def decode(self, ids: bytes) -> str:
-        return self.tokenizer.decode(array("I", ids).tolist(), skip_special_tokens=False)
+        """The text of the ids, special tokens included."""
+        numbers = array("I", ids).tolist()
+        return self._ranked.decode(numbers) if self._ranked else self.tokenizer.decode(numbers, skip_special_tokens=False)
 
 
 _encoders: dict[str, Encoder] = {}

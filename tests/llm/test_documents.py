@@ -79,6 +79,33 @@ def test_chunked_encoding_equals_direct_encoding(name):
         assert np.frombuffer(ids, np.uint32).tolist() == tool.tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_rare_characters_and_long_runs_encode_as_before():
+    # made up: characters up to U+3FFFF beside a letter, a digit and a sign, and runs without any boundary
+    tool = tokens.Encoder(tokens.tokenizer_file("byte_bpe_50k.json"))
+    signs = [chr(c) for c in range(0, 0x40000, 13) if not 0xD800 <= c < 0xE000]
+    odd = ["".join(f"a{c}a1{c}1!{c}! {c}{c}" for c in signs[k : k + 500]) for k in range(0, len(signs), 500)]
+    odd += [" " * 1_200_000 + "x", "\n" * 150_000, "ab" * 40_000]
+    for text, ids in zip(odd, tool.encode(odd), strict=True):
+        assert ids == np.array(tool.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32).tobytes()
+
+
+def test_only_plain_byte_level_tokenizers_have_ranks():
+    plain = tokens.tokenizer_file("byte_bpe_50k.json")
+    assert tokens.ranked_encoding(plain) and tokens.ranked_encoding(tokens.tokenizer_file("word_bpe_49k.json")) is None
+    assert tokens.ranked_encoding(plain.replace('"add_prefix_space":false', '"add_prefix_space":true').replace('"add_prefix_space": false', '"add_prefix_space": true')) is None
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_decoding_equals_the_tokenizers_own(name):
+    # made up: special tokens, accents, emoji and control characters; some ids are cut off inside a character
+    tool, rng = tokens.Encoder(tokens.tokenizer_file(name)), random.Random(3)
+    odd = ["", "a   b", "<|endoftext|>x <|endoftext|>", "\0\x1c\x7f\xad\xa0", "é😀漢字 naïve\r\n"]
+    odd += ["".join(rng.choice("ab \n\t.,é😀漢ж\xad") for _ in range(200)) for _ in range(40)]
+    for ids in tool.encode(odd):
+        for part in (ids, ids[4:], ids[:-4], ids[8:-8]):
+            assert tool.decode(part) == tool.tokenizer.decode(np.frombuffer(part, np.uint32).tolist(), skip_special_tokens=False)
+
+
 def test_shards_are_a_permutation(docs, none):
     found = sharding.shuffled_shards(docs, "doc_id", ["text"], shards=4).toPandas()
     assert sorted(found.position) == list(range(len(rows())))
