@@ -7,7 +7,9 @@ import re
 
 import pytest
 
+from riskframe.operators import cleaning
 from riskframe.plans import cleaned, relational, wide
+from riskframe.sources.tables import read_table
 
 PYTHON_NODES = ("PythonUDF", "ArrowEvalPython", "BatchEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
 
@@ -46,6 +48,11 @@ def test_scans_are_pruned_and_filtered(spark, small_dir):
     assert scans and all(len(re.findall(r"\w+:", s)) <= 4 for s in scans)
 
 
+def test_validation_reads_the_table_once(spark, small_dir):
+    report = cleaning.validation_report(read_table(spark, small_dir, "bank_raw"))
+    assert _plan(report).count("FileScan parquet") == 1
+
+
 def test_medians_do_not_shuffle_the_table_by_group(spark, small_dir):
     """Under a broadcast limit that only the written medians stay below, the rows are not shuffled."""
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
